@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -25,11 +26,15 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    if isinstance(v, datetime.datetime) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     return v
@@ -39,7 +44,7 @@ def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[cols].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in r))
 
 
 def assert_same(spark_df, sql: str, folder: str, tol: float = 1e-6) -> int:
