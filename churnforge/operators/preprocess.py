@@ -74,47 +74,59 @@ class Encoding:
         return df.withColumn(output, F.array(*self.feature_columns()))
 
 
-def fit_modes(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    if not cols:
-        return {}
-    row = df.agg(*[F.mode(F.col(c).cast("double"), True).alias(c) for c in cols]).collect()[0]
-    return {c: row[c] for c in cols}
-
-
-def fit_levels(df: DataFrame, modes: dict[str, float | None]) -> dict[str, list[float]]:
-    """Levels seen after mode imputation, ascending (bounded by the column's cardinality)."""
-    out = {}
-    cols = [c for c, m in modes.items() if m is not None]
-    if not cols:
-        return out
-    filled = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(modes[c])).alias(c) for c in cols])
-    row = filled.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).collect()[0]
-    return {c: [float(v) for v in row[c]] for c in cols}
-
+def fit_nominal(df: DataFrame, cols: list[str]) -> tuple[dict[str, float | None], dict[str, list[float]]]:
+    """Modes (ties to the smallest value) and levels seen after mode imputation, in one job.
 
-def fit_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    if not cols:
-        return {}
-    rows = describe(df, cols, qs=(0.5,)).select("column", "p50").collect()
-    return {r.column: r.p50 for r in rows}
-
-
-def fit_moments(df: DataFrame, medians: dict[str, float | None]) -> tuple[dict, dict]:
-    cols = [c for c, m in medians.items() if m is not None]
+    Values are reduced to (column, value, count) in Spark; the result has one
+    row per distinct nominal value, which is bounded by the columns' cardinality.
+    """
     if not cols:
         return {}, {}
-    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(float(medians[c]))) for c in cols}
-    aggs = []
+    wide = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    counts = wide.unpivot([], cols, "column", "value").groupBy("column", "value").count().collect()
+    modes, levels = {}, {}
     for c in cols:
-        aggs += [F.avg(filled[c]).alias(f"m_{c}"), F.stddev_pop(filled[c]).alias(f"s_{c}")]
-    row = df.agg(*aggs).collect()[0]
-    return {c: row[f"m_{c}"] for c in cols}, {c: row[f"s_{c}"] for c in cols}
+        present = [(r["value"], r["count"]) for r in counts if r["column"] == c and r["value"] is not None]
+        has_null = any(r["column"] == c and r["value"] is None for r in counts)
+        if not present:
+            modes[c] = None
+            continue
+        modes[c] = min(present, key=lambda t: (-t[1], t[0]))[0]
+        lv = {v for v, _ in present} | ({modes[c]} if has_null else set())
+        levels[c] = sorted(float(v) for v in lv)
+    return modes, levels
+
+
+def fit_numeric(df: DataFrame, cols: list[str], scaled: bool) -> tuple[dict, dict, dict]:
+    """Exact medians and, after median imputation, means and population stds, in one job.
+
+    The imputed moments follow from the raw ones: with n rows, k present
+    values of sum s and sum of squares q, and median m filling the n - k
+    missing ones, mean = (s + (n - k) m) / n and
+    var = (q + (n - k) m^2) / n - mean^2.
+    """
+    if not cols:
+        return {}, {}, {}
+    med = describe(df, cols, qs=(0.5,)).select("column", "count", "p50")
+    sums = df.agg(F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(c).cast("double")).alias(f"s_{c}") for c in cols],
+                  *[F.sum(F.col(c).cast("double") * F.col(c).cast("double")).alias(f"q_{c}") for c in cols])
+    rows = med.crossJoin(sums).collect()
+    medians, means, stds = {}, {}, {}
+    for r in rows:
+        c = r["column"]
+        medians[c] = r["p50"]
+        if not scaled or r["p50"] is None:
+            continue
+        n, k, m = r["_n"], r["count"], r["p50"]
+        s, q = r[f"s_{c}"] or 0.0, r[f"q_{c}"] or 0.0
+        mean = (s + (n - k) * m) / n
+        var = max((q + (n - k) * m * m) / n - mean * mean, 0.0)
+        means[c], stds[c] = mean, var ** 0.5
+    return {c: medians.get(c) for c in cols}, means, stds
 
 
 def fit_encoding(df: DataFrame, nominal: list[str], numeric: list[str], scaled: bool = True) -> Encoding:
     """Learn the statistics of an encoding on ``df`` (the fitting rows)."""
-    modes = fit_modes(df, nominal)
-    levels = fit_levels(df, modes)
-    medians = fit_medians(df, numeric)
-    means, stds = fit_moments(df, medians) if scaled else ({}, {})
+    modes, levels = fit_nominal(df, nominal)
+    medians, means, stds = fit_numeric(df, numeric, scaled)
     return Encoding(nominal, numeric, modes, levels, medians, means, stds, scaled)

@@ -60,3 +60,26 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, name)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Operators that run NumPy code inside tasks reference functions of this
+    package; executors receive it as a zip through ``addPyFile``, the usual
+    way of shipping job code to a cluster.
+    """
+    if spark.conf.get("churnforge.shipped", "false") == "true":
+        return
+    import importlib.util
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    spec = importlib.util.find_spec("churnforge")
+    if spec is None:
+        return
+    work = tempfile.mkdtemp(prefix="churnforge-pkg-")
+    archive = shutil.make_archive(os.path.join(work, "churnforge"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="churnforge")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("churnforge.shipped", "true")
