@@ -230,3 +230,17 @@ def importance_top_k(spark: SparkSession, folder: str, k: int = 8, out: str | No
     x.select("row_id", "label", F.array(*[F.col("features")[i] for i in pos]).alias("features")) \
         .write.mode("errorifexists").parquet(out)
     return spark.createDataFrame(top, "rank long, feature string, importance double")
+
+
+def extra_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out scores of 300 extremely randomised trees (depth 14, leaf 8, 60% features, balanced weights)."""
+    from churnforge.operators.extra_trees import fit_extra_trees
+    rows, roles = base_rows(spark, folder)
+    train = rows.where(F.col("split") == "train_val")
+    test = rows.where(F.col("split") == "test")
+    enc = tree_encoding(train, roles)
+    x = with_balanced_weight(enc.transform(train).select("row_id", "features", "label")).persist()
+    model = fit_extra_trees(x, len(enc.feature_names()), n_trees=300, max_depth=14, min_samples_leaf=8,
+                            max_features=0.6, seed=SEED, weight="w")
+    s = model.score_frame(enc.transform(test).select("row_id", "label", "features"), ["row_id", "label"])
+    return s.select("row_id", F.col("label").cast("long").alias("label"), "score")
