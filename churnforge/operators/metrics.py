@@ -21,9 +21,18 @@ GRIDS: dict[str, tuple[int, int]] = {"accuracy": (10, 90), "recall": (5, 70)}
 RANK_BUCKETS = 1024
 
 
+# Logged rows equal on this key are copies of one another.
+SCORE_KEY = ["run_id", "split", "row_key"]
+
+
 def scored(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once, rows without a score left out."""
-    return df.dropDuplicates().where(F.col("score").isNotNull())
+    """Repeated rows once, rows without a score left out.
+
+    Deduplicating on the key instead of every column is equivalent because
+    rows equal on the key are copies, and it lets the scan read only the
+    columns a report uses.
+    """
+    return df.dropDuplicates(SCORE_KEY).where(F.col("score").isNotNull())
 
 
 def confusion_counts(positive: Column, label: Column | str = "label") -> list[Column]:
@@ -49,7 +58,18 @@ def point_metric_columns(tn="tn", fp="fp", fn="fn", tp="tp") -> dict[str, Column
     }
 
 
-def ranking_metrics(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def score_counts(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score") -> DataFrame:
+    """Rows reduced to (group, score, p, q): positives and negatives per distinct score.
+
+    This is the sufficient statistic of every metric here; building it once
+    and deriving sweeps and ranking metrics from it scans the rows once.
+    """
+    return df.groupBy(*group_cols, score).agg(
+        F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) != 1).alias("q"))
+
+
+def ranking_metrics(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score",
+                    counted: bool = False) -> DataFrame:
     """Per group: n, n_positive, exact roc_auc (ties half) and average precision.
 
     Rows are first reduced to (group, score) with p positives and q negatives;
@@ -57,10 +77,7 @@ def ranking_metrics(df: DataFrame, group_cols: list[str], label: str = "label",
     ROC-AUC = sum q*(TP - p/2) / (P*N), NULL when a class is absent.
     AP = sum p*TP/(TP+FP) / P, 0 when P = 0.
     """
-    per_score = df.groupBy(*group_cols, score).agg(
-        F.count_if(F.col(label) == 1).alias("p"),
-        F.count_if(F.col(label) != 1).alias("q"),
-    )
+    per_score = df if counted else score_counts(df, group_cols, label, score)
     # Descending score order maps to ascending bucket number.
     bucket = F.lit(RANK_BUCKETS - 1) - F.least(
         F.greatest(F.floor(F.col(score) * RANK_BUCKETS), F.lit(0)), F.lit(RANK_BUCKETS - 1)
@@ -83,6 +100,20 @@ def ranking_metrics(df: DataFrame, group_cols: list[str], label: str = "label",
     )
 
 
+def counts_at_threshold(counts: DataFrame, group_cols: list[str], threshold: Column | float,
+                        score: str = "score") -> DataFrame:
+    """Per group from (group, score, p, q) counts: n, tn/fp/fn/tp and point metrics at ``score >= threshold``."""
+    t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
+    pos = F.col(score) >= t
+    agg = counts.groupBy(*group_cols).agg(
+        F.sum(F.col("p") + F.col("q")).cast("long").alias("n"),
+        F.sum(F.when(~pos, F.col("q")).otherwise(0)).cast("long").alias("tn"),
+        F.sum(F.when(pos, F.col("q")).otherwise(0)).cast("long").alias("fp"),
+        F.sum(F.when(~pos, F.col("p")).otherwise(0)).cast("long").alias("fn"),
+        F.sum(F.when(pos, F.col("p")).otherwise(0)).cast("long").alias("tp"))
+    return agg.withColumns(point_metric_columns())
+
+
 def metrics_at_threshold(df: DataFrame, group_cols: list[str], threshold: Column | float,
                          label: str = "label", score: str = "score") -> DataFrame:
     """Per group: n, tn/fp/fn/tp and point metrics with ``score >= threshold`` positive."""
@@ -105,7 +136,7 @@ def grid_index(score: Column, lo: int, hi: int) -> Column:
 
 
 def threshold_sweep(df: DataFrame, group_cols: list[str], grids: dict[str, tuple[int, int]] | None = None,
-                    label: str = "label", score: str = "score") -> DataFrame:
+                    label: str = "label", score: str = "score", counted: bool = False) -> DataFrame:
     """Point metrics at every grid threshold, one row per (group, grid, threshold).
 
     One aggregation reduces rows to (group, grid index) counts; a dense
@@ -116,10 +147,9 @@ def threshold_sweep(df: DataFrame, group_cols: list[str], grids: dict[str, tuple
     lo = min(a for a, _ in grids.values())
     hi = max(b for _, b in grids.values())
     spark = df.sparkSession
-    per_bucket = df.groupBy(*group_cols, grid_index(F.col(score), lo, hi).alias("m")).agg(
-        F.count_if(F.col(label) == 1).alias("p"),
-        F.count_if(F.col(label) != 1).alias("q"),
-    )
+    counts = df if counted else score_counts(df, group_cols, label, score)
+    per_bucket = counts.groupBy(*group_cols, grid_index(F.col(score), lo, hi).alias("m")).agg(
+        F.sum("p").alias("p"), F.sum("q").alias("q"))
     levels = spark.range(lo - 1, hi + 1).withColumnRenamed("id", "m")
     dense = (per_bucket.select(*group_cols).distinct().crossJoin(F.broadcast(levels))
              .join(per_bucket, [*group_cols, "m"], "left")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from churnforge.functions.columns import DATA_COLS
 from churnforge.operators.clean import row_id_column
-from churnforge.plans.score_reports import SWEEP_COLS, oof_sweep, scored_rows
+from churnforge.plans.score_reports import SWEEP_COLS, oof_sweep, run_counts
 from churnforge.session import scratch_dir
 from churnforge.sources.files import differences, read_csv, read_json, write_csv, write_json
 from churnforge.sources.tables import read_subscribers
@@ -18,7 +18,7 @@ from churnforge.sources.tables import read_subscribers
 
 def sweep_file_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write each run's threshold sweep as header CSV and as JSON lines; read both back and compare."""
-    sweep = oof_sweep(scored_rows(spark, folder)).select("run_id", "grid", *SWEEP_COLS)
+    sweep = oof_sweep(run_counts(spark, folder)).select("run_id", "grid", *SWEEP_COLS)
     out = out or scratch_dir(spark, f"sweep_export-{uuid.uuid4().hex[:12]}")
     written = sweep.persist()
     write_csv(written, f"{out}/csv")

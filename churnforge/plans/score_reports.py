@@ -29,11 +29,23 @@ def scored_rows(spark: SparkSession, folder: str) -> DataFrame:
     return M.scored(read_table(spark, folder, "model_scores"))
 
 
+def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(run_id, split, score, p, q): the one pass over the logged rows every report starts from.
+
+    The table has one row per distinct score of a run and split, so it is
+    small next to the rows; it is checkpointed to the shared checkpoint folder
+    so that the several reports derived from it do not rescan the rows.
+    """
+    from churnforge.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    return M.score_counts(scored_rows(spark, folder), RUN).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- classify
 
 def score_and_classify(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """Yes/no prediction per logged row: score >= threshold; NULL score stays undecided."""
-    df = read_table(spark, folder, "model_scores").dropDuplicates()
+    df = read_table(spark, folder, "model_scores").dropDuplicates(M.SCORE_KEY)
     return df.select(
         "run_id", "split", "row_key", "label", "score",
         F.when(F.col("score").isNull(), F.lit(None).cast("boolean"))
@@ -51,12 +63,12 @@ FROM (SELECT DISTINCT * FROM model_scores)
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC-AUC per run and split, tied scores counting half."""
-    return M.ranking_metrics(scored_rows(spark, folder), RUN).select(*RUN, "n", "n_positive", "roc_auc")
+    return M.ranking_metrics(run_counts(spark, folder), RUN, counted=True).select(*RUN, "n", "n_positive", "roc_auc")
 
 
 def average_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Step-wise average precision per run and split."""
-    return M.ranking_metrics(scored_rows(spark, folder), RUN).select(*RUN, "n", "n_positive", "pr_auc")
+    return M.ranking_metrics(run_counts(spark, folder), RUN, counted=True).select(*RUN, "n", "n_positive", "pr_auc")
 
 
 _RANKED_SQL = """
@@ -80,9 +92,9 @@ AVERAGE_PRECISION_SQL = _RANKED_SQL + "SELECT run_id, split, n, n_positive, pr_a
 
 def threshold_metrics(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """Confusion matrix, point metrics and both ranking metrics per run and split."""
-    rows = scored_rows(spark, folder)
-    point = M.metrics_at_threshold(rows, RUN, threshold)
-    rank = M.ranking_metrics(rows, RUN).select(*RUN, "roc_auc", "pr_auc")
+    counts = run_counts(spark, folder)
+    point = M.counts_at_threshold(counts, RUN, threshold)
+    rank = M.ranking_metrics(counts, RUN, counted=True).select(*RUN, "roc_auc", "pr_auc")
     return point.join(rank, RUN).select(
         *RUN, F.lit(float(threshold)).alias("threshold"), "n",
         "accuracy", "recall", "precision", "f1", "roc_auc", "pr_auc", "tn_fp_fn_tp",
@@ -112,17 +124,20 @@ FROM pt JOIN r USING (run_id, split)
 
 # ------------------------------------------------------------ sweeps
 
-def oof_sweep(rows: DataFrame) -> DataFrame:
-    """Sweep of each run's train_val rows over both grids, with the run's ranking metrics."""
-    train = rows.where(F.col("split") == "train_val")
-    sweep = M.threshold_sweep(train, ["run_id"])
-    rank = M.ranking_metrics(train, ["run_id"]).select("run_id", "roc_auc", "pr_auc")
+def oof_sweep(counts: DataFrame) -> DataFrame:
+    """Sweep of each run's train_val rows over both grids, with the run's ranking metrics.
+
+    ``counts`` is ``run_counts``: (run_id, split, score, p, q).
+    """
+    counts = counts.where(F.col("split") == "train_val").drop("split")
+    sweep = M.threshold_sweep(counts, ["run_id"], counted=True)
+    rank = M.ranking_metrics(counts, ["run_id"], counted=True).select("run_id", "roc_auc", "pr_auc")
     return sweep.join(rank, "run_id")
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Point metrics of out-of-fold scores at every threshold of both grids."""
-    return oof_sweep(scored_rows(spark, folder)).select("run_id", "grid", *SWEEP_COLS)
+    return oof_sweep(run_counts(spark, folder)).select("run_id", "grid", *SWEEP_COLS)
 
 
 _GRID_SQL = """
@@ -144,7 +159,7 @@ SELECT run_id, grid, threshold, accuracy, recall, precision, f1, roc_auc, pr_auc
 
 def best_threshold_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, the accuracy-grid threshold with the highest out-of-fold accuracy."""
-    sweep = oof_sweep(scored_rows(spark, folder)).where(F.col("grid") == "accuracy")
+    sweep = oof_sweep(run_counts(spark, folder)).where(F.col("grid") == "accuracy")
     return best_by_accuracy(sweep, ["run_id"]).select("run_id", *SWEEP_COLS)
 
 
@@ -158,7 +173,7 @@ QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY tp + tn DESC, threshold)
 def best_threshold_recall(spark: SparkSession, folder: str, min_precision: float = MIN_PRECISION,
                           min_prauc: float = MIN_PRAUC) -> DataFrame:
     """Per run, the recall-grid threshold with the highest recall meeting the floors."""
-    sweep = oof_sweep(scored_rows(spark, folder)).where(F.col("grid") == "recall")
+    sweep = oof_sweep(run_counts(spark, folder)).where(F.col("grid") == "recall")
     return best_by_recall(sweep, ["run_id"], min_precision, min_prauc).select(
         "run_id", *SWEEP_COLS, "guardrails_met")
 
@@ -174,21 +189,22 @@ QUALIFY row_number() OVER (PARTITION BY run_id
 
 # ------------------------------------------------------------ held-out checks
 
-def _test_metrics_at(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Test rows of each run scored at that run's chosen threshold."""
-    test = rows.where(F.col("split") == "test").join(chosen.select("run_id", "threshold"), "run_id")
-    point = M.metrics_at_threshold(test, ["run_id", "threshold"], F.col("threshold"))
-    rank = M.ranking_metrics(test, ["run_id"]).select("run_id", "roc_auc", "pr_auc")
+def _test_metrics_at(counts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Test rows of each run scored at that run's chosen threshold (from per-score counts)."""
+    test = counts.where(F.col("split") == "test").drop("split")
+    at = test.join(chosen.select("run_id", "threshold"), "run_id")
+    point = M.counts_at_threshold(at, ["run_id", "threshold"], F.col("threshold"))
+    rank = M.ranking_metrics(test, ["run_id"], counted=True).select("run_id", "roc_auc", "pr_auc")
     return point.join(rank, "run_id")
 
 
 def guardrail_check(spark: SparkSession, folder: str, min_precision: float = MIN_PRECISION,
                     min_prauc: float = MIN_PRAUC) -> DataFrame:
     """Held-out precision and average precision at the recall-chosen threshold, against the floors."""
-    rows = scored_rows(spark, folder)
-    sweep = oof_sweep(rows).where(F.col("grid") == "recall")
+    counts = run_counts(spark, folder)
+    sweep = oof_sweep(counts).where(F.col("grid") == "recall")
     chosen = best_by_recall(sweep, ["run_id"], min_precision, min_prauc)
-    test = _test_metrics_at(rows, chosen)
+    test = _test_metrics_at(counts, chosen)
     v = guardrail_violations(F.col("precision"), F.col("pr_auc"), min_precision, min_prauc)
     return test.select("run_id", "threshold", "precision", "pr_auc", v.alias("violations")).withColumn(
         "valid", F.size("violations") == 0)
@@ -217,11 +233,11 @@ FROM tm
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's test rows scored once at its out-of-fold accuracy threshold, labelled with the model."""
-    rows = scored_rows(spark, folder)
-    sweep = oof_sweep(rows).where(F.col("grid") == "accuracy")
+    counts = run_counts(spark, folder)
+    sweep = oof_sweep(counts).where(F.col("grid") == "accuracy")
     chosen = best_by_accuracy(sweep, ["run_id"])
-    models = rows.groupBy("run_id").agg(F.min("model").alias("model"))
-    test = _test_metrics_at(rows, chosen).join(models, "run_id")
+    models = read_table(spark, folder, "model_scores").groupBy("run_id").agg(F.min("model").alias("model"))
+    test = _test_metrics_at(counts, chosen).join(models, "run_id")
     return test.select("run_id", "model", "threshold", F.col("n").alias("n_test"),
                        "accuracy", "recall", "precision", "f1", "roc_auc", "pr_auc", "tn_fp_fn_tp")
 
@@ -259,11 +275,13 @@ def _decile_bin():
 
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Mean predicted score against observed churn rate per run, split and score decile."""
-    rows = scored_rows(spark, folder)
-    g = rows.groupBy(*RUN, _decile_bin().alias("bin")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
-        F.avg((F.col("label") == 1).cast("double")).alias("observed_rate"))
-    return g.withColumn("gap", F.col("observed_rate") - F.col("mean_score"))
+    counts = run_counts(spark, folder)
+    g = counts.groupBy(*RUN, _decile_bin().alias("bin")).agg(
+        F.sum(F.col("p") + F.col("q")).cast("long").alias("n"),
+        F.sum(F.col("score") * (F.col("p") + F.col("q"))).alias("_s"), F.sum("p").alias("_p"))
+    return g.select(*RUN, "bin", "n", (F.col("_s") / F.col("n")).alias("mean_score"),
+                    (F.col("_p") / F.col("n")).alias("observed_rate")).withColumn(
+        "gap", F.col("observed_rate") - F.col("mean_score"))
 
 
 SCORE_CALIBRATION_SQL = """
@@ -277,14 +295,15 @@ FROM s GROUP BY ALL
 
 def score_drift_psi(spark: SparkSession, folder: str, floor: float = 1e-6) -> DataFrame:
     """Population stability index between each run's out-of-fold and held-out scores."""
-    rows = scored_rows(spark, folder)
-    counts = rows.groupBy("run_id").agg(
-        F.count_if(F.col("split") == "train_val").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"))
+    sc = run_counts(spark, folder).withColumn("_n", F.col("p") + F.col("q"))
+    is_train, is_test = F.col("split") == "train_val", F.col("split") == "test"
+    counts = sc.groupBy("run_id").agg(
+        F.sum(F.when(is_train, F.col("_n")).otherwise(0)).cast("long").alias("n_train"),
+        F.sum(F.when(is_test, F.col("_n")).otherwise(0)).cast("long").alias("n_test"))
     counts = counts.where((F.col("n_train") > 0) & (F.col("n_test") > 0))
-    per_bin = rows.groupBy("run_id", _decile_bin().alias("bin")).agg(
-        F.count_if(F.col("split") == "train_val").alias("e_n"),
-        F.count_if(F.col("split") == "test").alias("a_n"))
+    per_bin = sc.groupBy("run_id", _decile_bin().alias("bin")).agg(
+        F.sum(F.when(is_train, F.col("_n")).otherwise(0)).alias("e_n"),
+        F.sum(F.when(is_test, F.col("_n")).otherwise(0)).alias("a_n"))
     bins = spark.range(0, 10).withColumnRenamed("id", "bin")
     dense = counts.crossJoin(F.broadcast(bins)).join(per_bin, ["run_id", "bin"], "left").fillna(0, ["e_n", "a_n"])
     e = F.greatest(F.col("e_n") / F.col("n_train"), F.lit(floor))
@@ -365,7 +384,7 @@ def leakage_audit(spark: SparkSession, folder: str, strict: bool = False) -> Dat
 
     Violations are reported as rows; with ``strict`` a violation raises.
     """
-    df = read_table(spark, folder, "model_scores").dropDuplicates()
+    df = read_table(spark, folder, "model_scores").dropDuplicates(M.SCORE_KEY)
     per_key = df.groupBy("run_id", "row_key").agg(
         (F.count_if(F.col("split") == "train_val") > 0).alias("in_train"),
         (F.count_if(F.col("split") == "test") > 0).alias("in_test"))

@@ -28,11 +28,6 @@ def read_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     return with_nan_as_null(read_table(spark, folder, "subscriber_snapshots"))
 
 
-def read_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Logged model scores with exact repeated rows counted once."""
-    return read_table(spark, folder, "model_scores").dropDuplicates()
-
-
 @dataclass(frozen=True)
 class RoleSpec:
     """Declared role of each column: id, nominal, binary, discrete, continuous or target.
