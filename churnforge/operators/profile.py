@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnforge.functions.columns import spark_type_name
 
@@ -20,20 +21,35 @@ def _rows_from_struct_array(agg: DataFrame, structs: list[Column]) -> DataFrame:
     return agg.select(F.inline(F.array(*structs)))
 
 
+def _as_number(df: DataFrame, c: str) -> Column:
+    """A double that is equal for equal values of the column (dates and timestamps as day or microsecond counts)."""
+    dt = df.schema[c].dataType
+    if isinstance(dt, T.TimestampType) or isinstance(dt, T.TimestampNTZType):
+        return F.unix_micros(F.col(c).cast("timestamp")).cast("double")
+    if isinstance(dt, T.DateType):
+        return F.unix_date(F.col(c)).cast("double")
+    return F.col(c).cast("double")
+
+
 def missing_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """column, missing_count, missing_pct (4 decimals), n_unique (non-null), dtype; most missing first."""
+    """column, missing_count, missing_pct (4 decimals), n_unique (non-null), dtype; most missing first.
+
+    Values are unpivoted into narrow (column, value) pairs and reduced with
+    partial aggregation, rather than one wide distinct count per column.
+    """
     cols = cols or df.columns
     types = {f.name: spark_type_name(f.dataType) for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_m{i}"), F.count_distinct(F.col(c)).alias(f"_u{i}")]
-    agg = df.agg(*aggs)
-    rows = _rows_from_struct_array(agg, [
-        F.struct(F.lit(c).alias("column"), F.col(f"_m{i}").alias("missing_count"),
-                 F.round(F.lit(100.0) * F.col(f"_m{i}") / F.col("_n"), 4).alias("missing_pct"),
-                 F.col(f"_u{i}").alias("n_unique"), F.lit(types[c]).alias("dtype"))
-        for i, c in enumerate(cols)
-    ])
+    wide = df.select(*[_as_number(df, c).alias(c) for c in cols])
+    long = wide.unpivot([], cols, "column", "value")
+    per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
+    per_col = per_value.groupBy("column").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("_c")).otherwise(0)).alias("missing_count"),
+        F.count("value").alias("n_unique"), F.sum("_c").alias("_n"))
+    type_df = df.sparkSession.createDataFrame([(c, types[c]) for c in cols], "column string, dtype string")
+    rows = per_col.join(F.broadcast(type_df), "column").select(
+        "column", F.col("missing_count").cast("long").alias("missing_count"),
+        F.round(F.lit(100.0) * F.col("missing_count") / F.col("_n"), 4).alias("missing_pct"),
+        F.col("n_unique").cast("long").alias("n_unique"), "dtype")
     return rows.orderBy(F.col("missing_count").desc(), F.col("column").asc())
 
 

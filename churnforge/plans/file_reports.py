@@ -92,7 +92,7 @@ def current_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def incremental_snapshot_merge(spark: SparkSession, folder: str, target: str | None = None,
-                               ids_per_merge: int = 32) -> DataFrame:
+                               ids_per_merge: int = 64) -> DataFrame:
     """Merge export batches in ascending extract_id order into a persistent table of distinct records.
 
     Batches are applied in order, a group of consecutive extract ids per

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.functions.columns import DATA_COLS
 from churnforge.session import scratch_dir
-from churnforge.sources.exports import header_problems, parse_lines, write_ingest
+from churnforge.sources.exports import header_problems, read_ingest, write_ingest
 from churnforge.sources.tables import read_table
 
 
@@ -31,7 +31,6 @@ WHERE n NOT IN (SELECT name FROM e)
 
 def export_file_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed subscriber records parsed from the export lines; rejects and bad files are written aside."""
-    accepted, rejected, invalid = parse_lines(read_table(spark, folder, "export_lines"))
     out = out or scratch_dir(spark, f"export_ingest-{uuid.uuid4().hex[:12]}")
-    write_ingest(accepted, rejected, invalid, out)
-    return spark.read.parquet(f"{out}/accepted")
+    write_ingest(read_table(spark, folder, "export_lines"), out)
+    return read_ingest(spark, out)

@@ -26,8 +26,8 @@ def _strip_cr(line: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    """Split on commas and trim each field."""
-    return F.transform(F.split(_strip_cr(line), ",", -1), lambda x: F.trim(x))
+    """Split on commas and trim each field (one regex split, no per-field lambda)."""
+    return F.split(F.regexp_replace(_strip_cr(line), r"^\s+|\s+$", ""), r"\s*,\s*", -1)
 
 
 def header_names(lines: DataFrame) -> DataFrame:
@@ -103,8 +103,23 @@ def parse_lines(lines: DataFrame, expected: list[str] | None = None,
     return accepted, rejected, bad_files
 
 
-def write_ingest(accepted: DataFrame, rejected: DataFrame, invalid: DataFrame, path: str) -> None:
-    """Write accepted rows, quarantined lines and invalid files under ``path`` (a new folder)."""
-    accepted.write.mode("errorifexists").parquet(f"{path}/accepted")
-    rejected.write.mode("errorifexists").parquet(f"{path}/quarantine")
+def write_ingest(lines: DataFrame, path: str, expected: list[str] | None = None) -> None:
+    """Parse once and write accepted rows, quarantined lines and invalid files under ``path`` (a new folder).
+
+    Accepted and rejected lines go out in one write, partitioned by status,
+    so the lines are parsed a single time.
+    """
+    accepted, rejected, invalid = parse_lines(lines, expected)
+    cols = accepted.columns
+    both = accepted.withColumn("reason", F.lit(None).cast("string")).withColumn("status", F.lit("accepted")) \
+        .unionByName(rejected.withColumn("status", F.lit("quarantine")), allowMissingColumns=True)
+    both.select(*cols, "reason", "status").write.mode("errorifexists").partitionBy("status").parquet(f"{path}/lines")
     invalid.write.mode("errorifexists").parquet(f"{path}/invalid_files")
+
+
+def read_ingest(spark, path: str, status: str = "accepted") -> DataFrame:
+    """Accepted rows (without reason) or quarantined lines (file_name, line_no, reason) of a written ingest."""
+    df = spark.read.parquet(f"{path}/lines").where(F.col("status") == status).drop("status")
+    if status == "accepted":
+        return df.drop("reason")
+    return df.select("file_name", "line_no", "reason")
