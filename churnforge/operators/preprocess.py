@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +74,22 @@ class Encoding:
         """Append the encoded vector as ``array<double>``."""
         return df.withColumn(output, F.array(*self.feature_columns()))
 
+    def numpy_transform(self, pdf) -> np.ndarray:
+        """The same encoding applied to a pandas batch inside a task (for NumPy-side fitting)."""
+        parts = []
+        n = len(pdf)
+        for c in self.kept_nominal:
+            x = pdf[c].to_numpy(dtype=float, na_value=np.nan)
+            x = np.where(np.isnan(x), self.modes[c], x)
+            parts.append(np.stack([(x == v).astype(float) for v in self.levels[c]], axis=1))
+        for c in self.kept_numeric:
+            x = pdf[c].to_numpy(dtype=float, na_value=np.nan)
+            x = np.where(np.isnan(x), float(self.medians[c]), x)
+            if self.scaled:
+                x = (x - self.means[c]) / self.scale_of(c)
+            parts.append(x[:, None])
+        return np.hstack(parts) if parts else np.zeros((n, 0))
+
 
 def fit_nominal(df: DataFrame, cols: list[str]) -> tuple[dict[str, float | None], dict[str, list[float]]]:
     """Modes (ties to the smallest value) and levels seen after mode imputation, in one job.
@@ -130,3 +147,70 @@ def fit_encoding(df: DataFrame, nominal: list[str], numeric: list[str], scaled:
     modes, levels = fit_nominal(df, nominal)
     medians, means, stds = fit_numeric(df, numeric, scaled)
     return Encoding(nominal, numeric, modes, levels, medians, means, stds, scaled)
+
+
+def fit_fold_encodings(df: DataFrame, nominal: list[str], numeric: list[str], k: int, scaled: bool = True,
+                       fold_col: str = "fold") -> dict[int, Encoding]:
+    """One encoding per fold f, each fitted on the rows outside fold f, in two Spark jobs.
+
+    Every row is replicated into the k - 1 training sets it belongs to
+    (``fit_set``); nominal value counts and numeric medians and moments are
+    then computed per fitting set in one aggregation each.
+    """
+    sets = F.explode(F.filter(F.array(*[F.lit(f) for f in range(k)]), lambda f: f != F.col(fold_col)))
+    rep = df.select(sets.alias("fit_set"), *[F.col(c) for c in nominal + numeric])
+    out = {}
+    nom_counts = {}
+    if nominal:
+        wide = rep.select("fit_set", *[F.col(c).cast("double").alias(c) for c in nominal])
+        for r in wide.unpivot(["fit_set"], nominal, "column", "value").groupBy("fit_set", "column", "value") \
+                .count().collect():
+            nom_counts.setdefault(r["fit_set"], []).append(r)
+    med = {}
+    if numeric:
+        long = rep.select("fit_set", *[F.col(c).cast("double").alias(c) for c in numeric]) \
+            .unpivot(["fit_set"], numeric, "column", "value")
+        from pyspark.sql import Window
+        present = long.where(F.col("value").isNotNull())
+        counts = present.groupBy("fit_set", "column", "value").agg(F.count(F.lit(1)).alias("_c"))
+        w = Window.partitionBy("fit_set", "column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        cum = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn(
+            "_t", F.sum("_c").over(Window.partitionBy("fit_set", "column")))
+        pos = F.lit(0.5) * (F.col("_t") - 1)
+        lo = F.floor(pos)
+        hi = F.least(lo + 1, F.col("_t") - 1)
+        q = cum.groupBy("fit_set", "column").agg(
+            F.min(F.when(F.col("_cum") > lo, F.col("value"))).alias("_lo"),
+            F.min(F.when(F.col("_cum") > hi, F.col("value"))).alias("_hi"), F.first(pos - lo).alias("_fr"),
+            F.first("_t").alias("k_present"))
+        mom = long.groupBy("fit_set", "column").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sum("value").alias("s"), F.sum(F.col("value") * F.col("value")).alias("q"))
+        for r in mom.join(q, ["fit_set", "column"], "left").collect():
+            med.setdefault(r["fit_set"], {})[r["column"]] = r
+    for f in range(k):
+        modes, levels = {}, {}
+        rows = nom_counts.get(f, [])
+        for c in nominal:
+            present = [(r["value"], r["count"]) for r in rows if r["column"] == c and r["value"] is not None]
+            has_null = any(r["column"] == c and r["value"] is None for r in rows)
+            if not present:
+                modes[c] = None
+                continue
+            modes[c] = min(present, key=lambda t: (-t[1], t[0]))[0]
+            levels[c] = sorted(float(v) for v in ({v for v, _ in present} | ({modes[c]} if has_null else set())))
+        medians, means, stds = {}, {}, {}
+        for c in numeric:
+            r = med.get(f, {}).get(c)
+            if r is None or r["_lo"] is None:
+                medians[c] = None
+                continue
+            m = r["_lo"] + (r["_hi"] - r["_lo"]) * r["_fr"]
+            medians[c] = m
+            if scaled:
+                n, kp = r["n_rows"], r["k_present"]
+                s, qq = r["s"] or 0.0, r["q"] or 0.0
+                mean = (s + (n - kp) * m) / n
+                means[c] = mean
+                stds[c] = max((qq + (n - kp) * m * m) / n - mean * mean, 0.0) ** 0.5
+        out[f] = Encoding(nominal, numeric, modes, levels, medians, means, stds, scaled)
+    return out

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from churnforge.functions.columns import DATA_COLS, LABEL
 from churnforge.functions.features import apply_candidates
 from churnforge.operators.crossval import fold_metrics, out_of_fold, summarise
-from churnforge.operators.logistic import fit_logistic
-from churnforge.operators.preprocess import Encoding, fit_encoding
+from churnforge.operators.logistic import fit_logistic, fit_logistic_many, score_held_out
+from churnforge.operators.preprocess import Encoding, fit_encoding, fit_fold_encodings
 from churnforge.plans.split_reports import SEED, folded_records, open_columns, role_groups
 from churnforge.session import scratch_dir
 from churnforge.sources.tables import RoleSpec, read_catalog_names, read_roles
@@ -51,43 +51,54 @@ def logistic_fit_score(nominal: list[str], numeric: list[str], C: float = C_DEFA
     return fit_score
 
 
+def cv_logistic_sets(train: DataFrame, roles: RoleSpec, candidates: list[str], sets: dict[str, list[str]],
+                     k: int = 5, C: float = C_DEFAULT) -> DataFrame:
+    """Out-of-fold scores of L2 logistic regression for several feature sets on the same folds.
+
+    One encoding per fold is fitted on the other folds (two Spark jobs for all
+    folds); every (feature set, fold) model is then fitted in shared Newton
+    passes, so the cost in passes does not grow with the number of sets.
+    Rows: row_id, label, score, fold, feature_set.
+    """
+    nominal, numeric = open_columns(roles, DATA_COLS, candidates)
+    train = train.persist()
+    encs = fit_fold_encodings(train, nominal, numeric, k, scaled=True)
+    models, meta = [], []
+    for name, extra in sets.items():
+        for f in range(k):
+            names = encs[f].feature_names()
+            excluded = {f"numeric__{c}" for c in candidates if c not in extra}
+            keep = [i for i, n in enumerate(names) if n not in excluded]
+            models.append((f, keep, f))
+            meta.append((name, f, keep))
+    fitted = fit_logistic_many(train, encs, models, C=C)
+    scores = score_held_out(train, encs, models, fitted, [name for name, _, _ in meta], ["row_id", "label"])
+    return scores.withColumnRenamed("tag", "feature_set")
+
+
 def cv_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """5-fold CV accuracy, recall, precision and average precision of L2 logistic regression."""
     rows, roles = base_rows(spark, folder)
-    nominal, numeric = open_columns(roles, DATA_COLS, [])
     train = rows.where(F.col("split") == "train_val")
-    scores = out_of_fold(train, 5, logistic_fit_score(nominal, numeric))
+    scores = cv_logistic_sets(train, roles, [], {"base": []})
     return summarise(fold_metrics(scores))
 
 
 def ablation_table(rows: DataFrame, roles: RoleSpec, candidates: list[str], k: int = 5,
                    C: float = C_DEFAULT) -> DataFrame:
     """CV summary for the base set and for base + each candidate, on the same folds."""
-    train = apply_candidates(rows.where(F.col("split") == "train_val"), candidates).persist()
+    train = apply_candidates(rows.where(F.col("split") == "train_val"), candidates)
     sets = {"base": []} | {c: [c] for c in sorted(candidates)}
-
-    def run(item):
-        name, extra = item
-        nominal, numeric = open_columns(roles, DATA_COLS, extra)
-        scores = out_of_fold(train, k, logistic_fit_score(nominal, numeric, C))
-        return summarise(fold_metrics(scores)).withColumn("feature_set", F.lit(name))
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        parts = list(pool.map(run, sets.items()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scores = cv_logistic_sets(train, roles, candidates, sets, k, C)
+    return summarise(fold_metrics(scores, ["feature_set"]), ["feature_set"])
 
 
 def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """Base features alone and base + each catalogue candidate, cross-validated on identical folds."""
     from churnforge.plans.experiment_reports import candidate_metric_table
     rows, roles = base_rows(spark, folder)
-    table = ablation_table(rows, roles, read_catalog_names(spark, folder)).withColumn("_g", F.lit(0))
-    table = table.localCheckpoint(eager=True) if False else table.persist()
-    out = candidate_metric_table(table, ["_g"]).drop("_g")
-    return out
+    table = ablation_table(rows, roles, read_catalog_names(spark, folder)).withColumn("_g", F.lit(0)).persist()
+    return candidate_metric_table(table, ["_g"]).drop("_g")
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,15 @@ _KEY = ", ".join(DATA_COLS)
 
 
 def records_with_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct records (21 columns) plus row_id."""
-    return with_row_id(distinct_records(read_subscribers(spark, folder)))
+    """Distinct records (21 columns) plus row_id, checkpointed.
+
+    Splits need several passes (class counts, bucket totals, ranks); the
+    checkpoint to the shared checkpoint folder makes them read the distinct
+    records instead of deduplicating the raw table again each time.
+    """
+    from churnforge.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    return with_row_id(distinct_records(read_subscribers(spark, folder))).checkpoint(eager=True)
 
 
 def split_records(spark: SparkSession, folder: str, seed: int = SEED, test_size=TEST_SIZE) -> DataFrame:
