@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnforge.functions.columns import spark_type_name
+from churnforge.operators.ranking import bucketed_cumsum
+
+QUANTILE_BUCKETS = 1024
 
 
 def _rows_from_struct_array(agg: DataFrame, structs: list[Column]) -> DataFrame:
@@ -99,9 +102,15 @@ def describe(df: DataFrame, cols: list[str], qs: tuple[float, ...] = (0.25, 0.5,
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_total", F.sum("_c").over(Window.partitionBy("column")))
+    # Running counts per column without putting a whole column on one task: equal-width value
+    # buckets (monotone in the value) spread an identifier-like column over many tasks.
+    rng = moments.select("column", F.col("min").alias("_lo"), F.col("max").alias("_hi"),
+                         F.col("count").alias("_total"))
+    ranged = counts.join(rng, "column")
+    width = F.col("_hi") - F.col("_lo")
+    bucket = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("_lo")) / width * QUANTILE_BUCKETS),
+                                       F.lit(QUANTILE_BUCKETS - 1))).otherwise(F.lit(0))
+    cum = bucketed_cumsum(ranged, ["column"], bucket, [F.col("value")], ["_c"]).withColumnRenamed("cum__c", "_cum")
     aggs = []
     for j, q in enumerate(qs):
         pos = F.lit(q) * (F.col("_total") - 1)

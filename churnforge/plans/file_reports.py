@@ -62,7 +62,7 @@ def merge_batches(spark: SparkSession, target: str, rows: DataFrame, version: in
         merged = spark.read.schema(key_schema).parquet(f"{target}/version={done[-1]}/merged")
     else:
         cur, merged = None, spark.createDataFrame([], key_schema)
-    fresh = rows.join(F.broadcast(merged), "extract_id", "left_anti") if done else rows
+    fresh = rows.join(merged, "extract_id", "left_anti") if done else rows
     agg = fresh.withColumn("row_id", row_id_column()).groupBy("row_id").agg(
         *[F.any_value(c).alias(c) for c in DATA_COLS],
         F.min("extract_id").alias("first_extract_id"), F.max("extract_id").alias("last_extract_id"),
