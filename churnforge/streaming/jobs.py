@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnforge.functions.columns import DATA_COLS, with_nan_as_null
+from churnforge.functions.columns import DATA_COLS, DOUBLE_COLS, with_nan_as_null
 from churnforge.operators.clean import row_id_column
 from churnforge.sources.exports import parse_lines
 from churnforge.streaming.epochs import read_epochs, run_available, write_epoch
@@ -146,13 +146,10 @@ def export_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
     Every landing file holds whole export files, so each export file is parsed
     with its own header inside one micro-batch.
     """
-    types = {"file_name": T.StringType(), "line_no": T.LongType()}
     acc_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
-                              + [T.StructField(c, T.DoubleType() if c in (
-                                  "V8", "V10", "V11", "V13", "V14", "V16", "V17", "V19") else T.LongType())
+                              + [T.StructField(c, T.DoubleType() if c in DOUBLE_COLS else T.LongType())
                                  for c in DATA_COLS])
     file_schema = T.StructType([T.StructField("file_name", T.StringType())])
-    del types
 
     def batch(df: DataFrame, epoch: int) -> None:
         seen = read_epochs(df.sparkSession, f"{out}/ingested_files", file_schema, before=epoch)

@@ -3,7 +3,6 @@
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from churnforge.streaming import jobs
 
