@@ -420,3 +420,43 @@ SELECT run_id, 'disjoint_ids' AS "check", v = 0 AS passed, v::BIGINT AS violatio
 UNION ALL SELECT run_id, 'scores_in_range', r = 0, r::BIGINT FROM b
 UNION ALL SELECT run_id, 'folds_valid', f = 0, f::BIGINT FROM b
 """
+
+
+def lift_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative gains and lift of each run's held-out rows, by score decile (highest scores first).
+
+    Rows are taken in descending score order; a group of tied scores belongs
+    to the decile in which its last row falls, ceil(10 * rows so far / rows).
+    Per run and decile: rows, churners, churn rate, lift against the run's
+    overall rate, and the cumulative share of all churners captured.
+    """
+    counts = run_counts(spark, folder).where(F.col("split") == "test").drop("split")
+    bucket = F.lit(M.RANK_BUCKETS - 1) - F.least(
+        F.greatest(F.floor(F.col("score") * M.RANK_BUCKETS), F.lit(0)), F.lit(M.RANK_BUCKETS - 1))
+    from churnforge.operators.ranking import bucketed_cumsum
+    cum = bucketed_cumsum(counts.withColumn("n", F.col("p") + F.col("q")), ["run_id"], bucket,
+                          [F.col("score").desc()], ["n"])
+    tot = counts.groupBy("run_id").agg(F.sum(F.col("p") + F.col("q")).alias("_n"), F.sum("p").alias("_p"))
+    dec = cum.join(tot, "run_id").withColumn("decile", F.ceil(F.lit(10) * F.col("cum_n") / F.col("_n")).cast("long"))
+    g = dec.groupBy("run_id", "decile").agg(F.sum("n").cast("long").alias("n"), F.sum("p").cast("long").alias("churners"),
+                                            F.first("_n").alias("_n"), F.first("_p").alias("_p"))
+    w = Window.partitionBy("run_id").orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    rate = F.col("churners") / F.col("n")
+    # At most ten rows per run: the window is tiny.
+    return g.select("run_id", "decile", "n", "churners", rate.alias("churn_rate"),
+                    F.try_divide(rate, F.col("_p") / F.col("_n")).alias("lift"),
+                    F.try_divide(F.sum("churners").over(w), F.col("_p")).alias("cum_capture"))
+
+
+LIFT_BY_DECILE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM model_scores WHERE score IS NOT NULL AND split = 'test'),
+g AS (SELECT run_id, score, count(*) FILTER (WHERE label = 1) AS p, count(*) AS n FROM s GROUP BY run_id, score),
+c AS (SELECT *, sum(n) OVER (PARTITION BY run_id ORDER BY score DESC) AS cum_n,
+             sum(n) OVER (PARTITION BY run_id) AS tot_n, sum(p) OVER (PARTITION BY run_id) AS tot_p FROM g),
+d AS (SELECT run_id, ceil(10 * cum_n / tot_n)::BIGINT AS decile, sum(n)::BIGINT AS n, sum(p)::BIGINT AS churners,
+             any_value(tot_n) AS tot_n, any_value(tot_p) AS tot_p FROM c GROUP BY ALL)
+SELECT run_id, decile, n, churners, churners / n AS churn_rate,
+       CASE WHEN tot_p > 0 THEN (churners / n) / (tot_p / tot_n) END AS lift,
+       CASE WHEN tot_p > 0 THEN sum(churners) OVER (PARTITION BY run_id ORDER BY decile) / tot_p END AS cum_capture
+FROM d
+"""

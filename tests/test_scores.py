@@ -81,7 +81,7 @@ def test_guardrail_equality_passes(spark):
 @pytest.mark.parametrize("name", ["roc_auc", "average_precision", "threshold_metrics", "threshold_sweep",
                                   "best_threshold_accuracy", "best_threshold_recall", "guardrail_check",
                                   "holdout_evaluation", "model_comparison", "score_calibration", "score_drift_psi",
-                                  "top_risk_rows", "leakage_audit", "score_and_classify"])
+                                  "top_risk_rows", "leakage_audit", "score_and_classify", "lift_by_decile"])
 def test_against_reference_sql(spark, sf01, name):
     assert_same(getattr(S, name)(spark, sf01), getattr(S, name.upper() + "_SQL"), sf01)
 
