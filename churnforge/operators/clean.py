@@ -52,3 +52,11 @@ def model_base(records: DataFrame, roles: RoleSpec, keep_label: bool = True) ->
 def drop_redundant(df: DataFrame, roles: RoleSpec) -> DataFrame:
     """Drop the identifier and the declared redundant columns that are present."""
     return df.drop(*roles.dropped_columns(df.columns))
+
+
+def features_target(df: DataFrame, label: str, id_col: str = "row_id") -> DataFrame:
+    """Predictors and label side by side: (row_id, predictors..., label); raises if the label is absent."""
+    if label not in df.columns:
+        raise KeyError(f"label column {label!r} is absent")
+    predictors = [c for c in df.columns if c not in (label, id_col)]
+    return df.select(*([id_col] if id_col in df.columns else []), *predictors, label)

@@ -21,7 +21,7 @@ def _planted(spark, n=1500, d=4, seed=3, parts=4):
     return df.repartition(parts), x, y
 
 
-def _newton_reference(x, y, C):
+def _newton_single_machine(x, y, C):
     xb = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(xb.shape[1])
     reg = np.ones_like(w)
@@ -40,7 +40,7 @@ def _newton_reference(x, y, C):
 def test_logistic_matches_single_machine_solution(spark):
     df, x, y = _planted(spark)
     model = fit_logistic(df.persist(), 4, C=0.5)
-    ref = _newton_reference(x, y, 0.5)
+    ref = _newton_single_machine(x, y, 0.5)
     assert np.allclose(model.coef, ref[:-1], rtol=1e-6, atol=1e-8)
     assert model.intercept == pytest.approx(ref[-1], rel=1e-6)
     # Partition count must not matter.
@@ -51,7 +51,7 @@ def test_logistic_matches_single_machine_solution(spark):
 def test_logistic_column_subset(spark):
     df, x, y = _planted(spark)
     model = fit_logistic(df.persist(), 4, C=1.0, keep=[1, 0])
-    ref = _newton_reference(x[:, [1, 0]], y, 1.0)
+    ref = _newton_single_machine(x[:, [1, 0]], y, 1.0)
     assert np.allclose(model.coef, ref[:-1], rtol=1e-6)
 
 

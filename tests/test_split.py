@@ -13,7 +13,7 @@ def test_quotas():
     assert class_quotas({0: 80, 1: 20}, "0.2") == {0: 16, 1: 4}
 
 
-def test_hash_matches_reference_value(spark):
+def test_hash_matches_known_digest(spark):
     got = spark.range(1).select(F.md5(F.lit("42:split:1")).alias("h")).first().h
     assert got == "167c39852a1c6b5f5d84f21435eef7fb"
 
