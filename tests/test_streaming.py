@@ -39,3 +39,32 @@ def test_score_monitor_counts_late_copies_once(spark):
     spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{base}/landing/part=b")
     out = jobs.score_monitor(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt", files_per_trigger=1).first()
     assert (out.n, out.predicted_positive, out.actual_positive, out.accuracy) == (2, 2, 1, 0.5)
+
+
+def test_dedup_picks_up_only_new_files_after_a_stop(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    first = [_row(1, 0, 10, 1, 1), _row(2, 1, 10, 1, 2)]
+    spark.createDataFrame(first, SCHEMA).coalesce(1).write.parquet(f"{base}/landing/part=0")
+    assert jobs.snapshot_dedup(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt").count() == 2
+    # A later file repeats record 1 and brings record 4; the stream resumes from its checkpoint.
+    later = [_row(1, 0, 11, 2, 3), _row(4, 1, 11, 2, 4)]
+    spark.createDataFrame(later, SCHEMA).coalesce(1).write.parquet(f"{base}/landing/part=1")
+    out = jobs.snapshot_dedup(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt")
+    got = {r.V1: r.first_extract_id for r in out.collect()}
+    assert got == {1: 10, 2: 10, 4: 11}
+
+
+def test_export_ingest_skips_files_already_ingested(spark):
+    from churnforge.functions.columns import DATA_COLS
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    header = ",".join(DATA_COLS)
+    good = "49,113,647,3007297272,0,1,11,237.8,109,40.43,246.9,107,20.99,225.2,112,10.13,9.9,4,2.67,1,1"
+    schema = "file_name string, line_no long, line string"
+    spark.createDataFrame([("a.csv", 1, header), ("a.csv", 2, good)], schema).coalesce(1) \
+        .write.parquet(f"{base}/landing/part=0")
+    assert jobs.export_ingest(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt").count() == 1
+    # The same file delivered again, next to a new one.
+    spark.createDataFrame([("a.csv", 1, header), ("a.csv", 2, good), ("b.csv", 1, header), ("b.csv", 2, good)],
+                          schema).coalesce(1).write.parquet(f"{base}/landing/part=1")
+    out = jobs.export_ingest(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt")
+    assert sorted((r.file_name, r.line_no) for r in out.collect()) == [("a.csv", 2), ("b.csv", 2)]
