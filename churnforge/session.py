@@ -78,7 +78,13 @@ def ship_package(spark: SparkSession) -> None:
     spec = importlib.util.find_spec("churnforge")
     if spec is None:
         return
-    work = tempfile.mkdtemp(prefix="churnforge-pkg-")
+    base = ensure_checkpoint_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        # A remote checkpoint folder: build the archive locally; addPyFile copies it to executors.
+        work = tempfile.mkdtemp(prefix="churnforge-pkg-")
+    else:
+        work = os.path.join(base[len("file:"):] if base.startswith("file:") else base, f"pkg-{os.getpid()}")
+        os.makedirs(work, exist_ok=True)
     archive = shutil.make_archive(os.path.join(work, "churnforge"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="churnforge")
     spark.sparkContext.addPyFile(archive)
