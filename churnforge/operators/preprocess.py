@@ -114,19 +114,31 @@ def fit_nominal(df: DataFrame, cols: list[str]) -> tuple[dict[str, float | None]
     return modes, levels
 
 
+def _imputed_moments(n: int, k: int, a: float | None, v: float | None, m: float) -> tuple[float, float]:
+    """Mean and population std after filling n - k missing values with m (see ``fit_numeric``)."""
+    a = m if a is None else a
+    v = 0.0 if v is None else v
+    mean = (k * a + (n - k) * m) / n
+    var = (k * (v + (a - mean) ** 2) + (n - k) * (m - mean) ** 2) / n
+    return mean, max(var, 0.0) ** 0.5
+
+
 def fit_numeric(df: DataFrame, cols: list[str], scaled: bool) -> tuple[dict, dict, dict]:
     """Exact medians and, after median imputation, means and population stds, in one job.
 
-    The imputed moments follow from the raw ones: with n rows, k present
-    values of sum s and sum of squares q, and median m filling the n - k
-    missing ones, mean = (s + (n - k) m) / n and
-    var = (q + (n - k) m^2) / n - mean^2.
+    The imputed moments follow from those of the present values by the
+    parallel-variance rule: with n rows, k present values of mean a and
+    population variance v, and the median m filling the other n - k,
+    mean = (k a + (n - k) m) / n and
+    var = (k (v + (a - mean)^2) + (n - k) (m - mean)^2) / n.
+    Spark's mean and variance aggregates are numerically stable, unlike raw
+    sums of squares.
     """
     if not cols:
         return {}, {}, {}
     med = describe(df, cols, qs=(0.5,)).select("column", "count", "p50")
-    sums = df.agg(F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(c).cast("double")).alias(f"s_{c}") for c in cols],
-                  *[F.sum(F.col(c).cast("double") * F.col(c).cast("double")).alias(f"q_{c}") for c in cols])
+    sums = df.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(F.col(c).cast("double")).alias(f"a_{c}") for c in cols],
+                  *[F.var_pop(F.col(c).cast("double")).alias(f"v_{c}") for c in cols])
     rows = med.crossJoin(sums).collect()
     medians, means, stds = {}, {}, {}
     for r in rows:
@@ -135,10 +147,7 @@ def fit_numeric(df: DataFrame, cols: list[str], scaled: bool) -> tuple[dict, dic
         if not scaled or r["p50"] is None:
             continue
         n, k, m = r["_n"], r["count"], r["p50"]
-        s, q = r[f"s_{c}"] or 0.0, r[f"q_{c}"] or 0.0
-        mean = (s + (n - k) * m) / n
-        var = max((q + (n - k) * m * m) / n - mean * mean, 0.0)
-        means[c], stds[c] = mean, var ** 0.5
+        means[c], stds[c] = _imputed_moments(n, k, r[f"a_{c}"], r[f"v_{c}"], m)
     return {c: medians.get(c) for c in cols}, means, stds
 
 
@@ -184,7 +193,7 @@ def fit_fold_encodings(df: DataFrame, nominal: list[str], numeric: list[str], k:
             F.min(F.when(F.col("_cum") > hi, F.col("value"))).alias("_hi"), F.first(pos - lo).alias("_fr"),
             F.first("_t").alias("k_present"))
         mom = long.groupBy("fit_set", "column").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.sum("value").alias("s"), F.sum(F.col("value") * F.col("value")).alias("q"))
+            F.count(F.lit(1)).alias("n_rows"), F.avg("value").alias("a"), F.var_pop("value").alias("v"))
         for r in mom.join(q, ["fit_set", "column"], "left").collect():
             med.setdefault(r["fit_set"], {})[r["column"]] = r
     for f in range(k):
@@ -207,10 +216,6 @@ def fit_fold_encodings(df: DataFrame, nominal: list[str], numeric: list[str], k:
             m = r["_lo"] + (r["_hi"] - r["_lo"]) * r["_fr"]
             medians[c] = m
             if scaled:
-                n, kp = r["n_rows"], r["k_present"]
-                s, qq = r["s"] or 0.0, r["q"] or 0.0
-                mean = (s + (n - kp) * m) / n
-                means[c] = mean
-                stds[c] = max((qq + (n - kp) * m * m) / n - mean * mean, 0.0) ** 0.5
+                means[c], stds[c] = _imputed_moments(r["n_rows"], r["k_present"], r["a"], r["v"], m)
         out[f] = Encoding(nominal, numeric, modes, levels, medians, means, stds, scaled)
     return out
