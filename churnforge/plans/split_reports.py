@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnforge.functions.columns import DATA_COLS, LABEL
@@ -21,8 +21,8 @@ from churnforge.operators.preprocess import Encoding, fit_encoding
 from churnforge.operators.split import (TEST, TRAIN, class_quotas, count_classes, stratified_kfold,
                                         stratified_split)
 from churnforge.plans.profile_reports import SUBSCRIBERS_SQL
-from churnforge.session import scratch_dir
-from churnforge.sources.tables import RoleSpec, read_catalog_names, read_roles, read_subscribers
+from churnforge.session import ensure_checkpoint_dir, scratch_dir
+from churnforge.sources.tables import RoleSpec, read_catalog_names, read_roles, read_subscribers, read_table
 
 SEED = 42
 TEST_SIZE = "0.2"
@@ -37,7 +37,6 @@ def records_with_id(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint to the shared checkpoint folder makes them read the distinct
     records instead of deduplicating the raw table again each time.
     """
-    from churnforge.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     return with_row_id(distinct_records(read_subscribers(spark, folder))).checkpoint(eager=True)
 
@@ -114,7 +113,6 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_weights(train: DataFrame, label: str) -> DataFrame:
     """label, count, weight = n / (classes * count); one tiny aggregate."""
     g = train.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
-    from pyspark.sql import Window
     whole = Window.partitionBy()
     # The grouped table has one row per class, so the global window is tiny.
     return g.select(F.col(label).alias("label"), "count",
@@ -153,7 +151,6 @@ METRIC_COLS = ["acc_base_mean", "acc_ext_mean", "recall_base_mean", "recall_ext_
 
 def evaluation_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalogue candidate crossed with both objectives, metric columns unset."""
-    from churnforge.sources.tables import read_table
     cands = read_table(spark, folder, "feature_catalog").select("candidate")
     objectives = spark.createDataFrame([("accuracy",), ("recall",)], "objective string")
     return cands.crossJoin(F.broadcast(objectives)).select(
