@@ -38,3 +38,11 @@ def test_header_problems(spark):
     files = {"ok.csv": [",".join(reversed(DATA_COLS))], "bad.csv": [HEADER.replace(",V19", "") + ",V21,V21"]}
     got = sorted((r.file_name, r.column, r.status) for r in header_problems(_lines(spark, files)).collect())
     assert got == [("bad.csv", "V19", "missing"), ("bad.csv", "V21", "extra")]
+
+
+def test_ingest_against_reference_sql(spark, sf01, odd_dir):
+    from churnforge.plans import ingest_reports as I
+    from oracle import assert_same
+    for folder in (sf01, odd_dir):
+        assert_same(I.export_file_ingest(spark, folder), I.EXPORT_FILE_INGEST_SQL, folder)
+        assert_same(I.export_header_check(spark, folder), I.EXPORT_HEADER_CHECK_SQL, folder)
