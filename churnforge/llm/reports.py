@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.llm.byte_bpe import encode_texts
+from churnforge.llm.near_duplicates import near_duplicates
 from churnforge.llm.quality_rules import quality_rules
 from churnforge.llm.secret_scan import RULES, scan_versions
 
@@ -40,3 +41,9 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("secret_spans", lambda x: x["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("secret_spans")).alias("spans"),
     )
+
+
+def group_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document; the one with the least id is kept."""
+    found = near_duplicates(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))

@@ -96,6 +96,7 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     else:
         runs, owner = np.empty(0, np.uint64), np.empty(0, np.int64)
     few = np.flatnonzero((found.counts > 0) & (found.counts < size))
-    short = np.array([(found.hashes[ends[i] - found.counts[i] : ends[i]] * factors[: found.counts[i]]).sum() + factors[size] * np.uint64(found.counts[i]) for i in few], dtype=np.uint64)
+    short = np.array([(found.hashes[ends[i] - found.counts[i] : ends[i]] * factors[: found.counts[i]]).sum() for i in few], dtype=np.uint64)
+    short += factors[size] * found.counts[few].astype(np.uint64)
     order = np.argsort(np.concatenate([owner, few]), kind="stable")
     return mixed(np.concatenate([runs, short])[order]), np.bincount(np.concatenate([owner, few]).astype(np.int64), minlength=found.texts)
