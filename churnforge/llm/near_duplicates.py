@@ -7,8 +7,10 @@ With p = similarity ** HALF_WIDTH, a pair meets in a table with the chance
 (1 - (1 - p) ** HALF_KEYS) ** 2: 0.999 at a similarity of 0.75, 0.9999 at 0.8.
 
 Texts with equal sets are one node from the start. Large groups are never paired
-off: a table's members are first compared with its least node, and only members
-that are still in different components are then compared with each other.
+off. Nodes of which too many shingles occur nowhere else can have no link and are
+left out first; so go texts that merely share a common passage. A table's members
+are then compared with its least node, and only members that are still in
+different components with each other.
 """
 
 from __future__ import annotations
@@ -27,8 +29,7 @@ from churnforge.llm.word_arrays import constants, mixed, windows, words
 SHINGLE, PERCENT = 5, 75
 HALF_WIDTH, HALF_KEYS = 3, 14
 HASHES = 2 * HALF_WIDTH * HALF_KEYS
-#: A pair of the least similarity has fewer equal minhashes than this once in a million.
-SKETCH_LEAST = int(HASHES * PERCENT / 100 - 4.8 * (HASHES * PERCENT / 100 * (1 - PERCENT / 100)) ** 0.5)
+#: Longs in the bitmap of wanted texts, 1 MB.
 FILTER_WORDS = 1 << 17
 
 
@@ -54,7 +55,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndar
 
 
 def signatures(df: DataFrame, key: str, text: str, size: int = SHINGLE) -> DataFrame:
-    """(id, text_key, n_shingles, node, left, right, sketch) for each row. The node, a hash of
+    """(id, text_key, n_shingles, node, left, right) for each row. The node, a hash of
     the set, is null for a text without words."""
     rows = with_package(df).select(F.col(key).alias("id"), F.xxhash64(F.col(text)).alias("text_key"), F.col(text).cast("string").alias("text"))
     kind = dict(rows.dtypes)["id"]
@@ -74,14 +75,13 @@ def signatures(df: DataFrame, key: str, text: str, size: int = SHINGLE) -> DataF
                         least[full, k] = np.minimum.reduceat((flat ^ (factor >> np.uint64(7))) * factor, starts)
                 halves = mixed(least).reshape(len(sets), 2 * HALF_KEYS, HALF_WIDTH)
                 halves = mixed((halves * constants(HALF_WIDTH, 4)).sum(axis=2, dtype=np.uint64) + np.arange(2 * HALF_KEYS, dtype=np.uint64))
-                sketch = (mixed(least) & np.uint64(255)).astype(np.uint8)
                 own = batch.slice(first, len(sets))
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(1), pa.array(n), pa.array(node.view(np.int64), mask=n == 0), _lists(halves[:, :HALF_KEYS]), _lists(halves[:, HALF_KEYS:]), pa.array([x.tobytes() for x in sketch], pa.binary())],
-                    names=["id", "text_key", "n_shingles", "node", "left", "right", "sketch"],
+                    [own.column(0), own.column(1), pa.array(n), pa.array(node.view(np.int64), mask=n == 0), _lists(halves[:, :HALF_KEYS]), _lists(halves[:, HALF_KEYS:])],
+                    names=["id", "text_key", "n_shingles", "node", "left", "right"],
                 )
 
-    return rows.mapInArrow(run, f"id {kind}, text_key long, n_shingles long, node long, left array<long>, right array<long>, sketch binary")
+    return rows.mapInArrow(run, f"id {kind}, text_key long, n_shingles long, node long, left array<long>, right array<long>")
 
 
 def _tables(nodes: DataFrame) -> DataFrame:
@@ -95,54 +95,54 @@ def _tables(nodes: DataFrame) -> DataFrame:
     return live.select("node", F.explode("left").alias("half"), "right").select("node", "half", F.explode("right").alias("other")).select(F.xxhash64("half", "other").alias("table"), "node")
 
 
-def _similar(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs whose sizes and sketches allow the least similarity."""
-    own = signed.select("node", "n_shingles", "sketch")
-    for side in "ab":
-        pairs = pairs.join(own.toDF(side, f"n_{side}", f"sketch_{side}"), side)
-    pairs = pairs.where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)").select("a", "b", "sketch_a", "sketch_b")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, HASHES) for i in (2, 3))
-                yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= SKETCH_LEAST))
+def _sets(nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) for nodes (node, text_key), from texts (text_key, text).
 
-    return pairs.mapInArrow(run, "a long, b long")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, signed: DataFrame, size: int) -> DataFrame:
-    """Pairs whose full sets are similar enough. texts: (text_key, text).
-
-    The sets are computed again for the pairs' texts only. A bitmap of fixed size, which
-    may let others through but misses none, tells Python which texts those are.
+    A bitmap of fixed size, which may let others through but misses none, tells Python
+    which texts to cut up, so that no other text is shuffled.
     """
-    spark = pairs.sparkSession
-    pairs = stored(pairs, "pairs")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = stored(signed.join(nodes, "node", "left_semi").select("text_key", "node"), "wanted")
-    bits = wanted.groupBy(F.shiftrightunsigned("text_key", 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(text_key & 63 as int))")).alias("bits")).toArrow()
+    word = F.shiftrightunsigned("text_key", 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
+    bits = nodes.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(text_key & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_WORDS, np.int64)
     bitmap[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
-    shared = spark.sparkContext.broadcast(bitmap)
+    shared = nodes.sparkSession.sparkContext.broadcast(bitmap)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             batch = batch.filter(pa.array((shared.value[(keys >> 6) & (FILTER_WORDS - 1)] >> (keys & 63)) & 1 == 1))
             for first, found in shingle_sets(batch.column(1), size):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(found)), pa.array([x.tobytes() for x in found], pa.binary())], names=["text_key", "shingles"])
+                flat = _long(np.concatenate(found))
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), flat)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(found)), lists], names=["text_key", "shingles"])
 
-    known = texts.mapInArrow(sets, "text_key long, shingles binary").join(wanted, "text_key").dropDuplicates(["node"])
-    known = stored(known.select("node", "shingles"), "sets")
+    return texts.mapInArrow(run, "text_key long, shingles array<long>").join(nodes, "text_key").dropDuplicates(["node"]).select("node", "shingles")
+
+
+def _linkable(sets: DataFrame) -> DataFrame:
+    """(node, n, shared) of the nodes that may have a link: shared is how many of their n
+    shingles another node has too, and bounds every intersection."""
+    alone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other"))
+    alone = alone.where("node = other").groupBy("node").agg(F.count("*").alias("alone"))
+    counted = sets.select("node", F.size("shingles").alias("n")).join(alone, "node", "left")
+    return counted.select("node", "n", F.expr("n - coalesce(alone, 0)").alias("shared")).where(f"100 * shared >= {PERCENT} * n")
+
+
+def _possible(a: str, b: str) -> str:
+    """Whether two nodes' sizes and shared shingles allow the least similarity."""
+    return f"{a}.node <> {b}.node and {100 + PERCENT} * least({a}.shared, {b}.shared) >= {PERCENT} * ({a}.n + {b}.n)"
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs whose full sets are similar enough."""
     for side in "ab":
-        pairs = pairs.join(known.toDF(side, f"set_{side}"), side)
+        pairs = pairs.join(sets.toDF(side, f"set_{side}"), side)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                a, b = a.values.to_numpy(), b.values.to_numpy()
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * both >= PERCENT * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -160,23 +160,29 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     ids are null. Other columns of df are not read.
     """
     signed = stored(signatures(df, key, text, size), "signatures")
-    nodes = stored(signed.where("node is not null").select("node", "text_key", "n_shingles", "left", "right", "sketch").dropDuplicates(["node"]), "nodes")
     texts = df.select(F.xxhash64(F.col(text)).alias("text_key"), F.col(text).cast("string").alias("text"))
+    nodes = signed.where("node is not null").select("node", "text_key", "left", "right").dropDuplicates(["node"])
+    nodes = stored(nodes, "nodes")
     tables = _tables(nodes)
-    several = tables.groupBy("table").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most").select("table", "least")
-    tables = stored(tables.join(several, "table"), "tables")
-    pairs = tables.where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
-    links = stored(_confirmed(_similar(pairs, nodes), texts, nodes, size), "confirmed")
-
+    several = tables.groupBy("table").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most").select("table")
+    tables = stored(tables.join(several, "table", "left_semi"), "met")
+    met = stored(nodes.select("node", "text_key").join(tables.select("node").distinct(), "node", "left_semi"), "met-nodes")
+    linkable = stored(_linkable(_sets(met, texts, size)), "linkable")
+    sets = stored(_sets(met.join(linkable, "node", "left_semi"), texts, size), "sets")
+    tables = stored(tables.join(linkable, "node").select("table", "node", "n", "shared"), "tables")
+
+    first = tables.groupBy("table").agg(F.min(F.struct("node", "n", "shared")).alias("first")).select("table", "first.*")
+    pairs = tables.alias("x").join(first.alias("y"), F.expr(f"x.table = y.table and {_possible('x', 'y')}"))
+    links = stored(_confirmed(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets), "confirmed")
     found = stored(components(links), "components")
-    placed = tables.select("table", "node").join(found, "node", "left").select("table", "node", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("table", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("table").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("table", F.col("main.component").alias("main"))
+    placed = tables.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = placed.groupBy("table", "component").agg(F.count("*").alias("size"))
+    main = parts.groupBy("table").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("table", F.col("main.component").alias("main"))
     placed = stored(placed.join(main, "table"), "placed")
-    others = placed.where("component <> main").select("table", F.col("node").alias("a"), F.col("component").alias("a_component"))
-    rest = others.join(placed, "table").where("component <> a_component and (component = main or a < node)")
-    rest = rest.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    found = components(links.union(_confirmed(_similar(rest, nodes), texts, nodes, size)))
+    apart = F.expr(f"x.table = y.table and x.component <> y.component and (y.component = y.main or x.node < y.node) and {_possible('x', 'y')}")
+    rest = placed.where("component <> main").alias("x").join(placed.alias("y"), apart)
+    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    found = components(links.union(_confirmed(rest, sets)))
 
     rows = signed.select("id", "text_key", "n_shingles", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rows = stored(rows.select("id", "text_key", "n_shingles", "component"), "grouped")
