@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnforge.llm.byte_bpe import encode_texts
 from churnforge.llm.near_duplicates import near_duplicates
+from churnforge.llm.ngram_model import fit, score_texts
 from churnforge.llm.quality_rules import quality_rules
 from churnforge.llm.secret_scan import RULES, scan_versions
 
@@ -47,3 +48,12 @@ def group_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document; the one with the least id is kept."""
     found = near_duplicates(_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    documents = documents.withColumn("held_out", held_out)
+    scored = score_texts(documents, fit(documents.where("not held_out")))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
