@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from churnforge.llm.byte_bpe import encode_texts
 from churnforge.llm.near_duplicates import near_duplicates
 from churnforge.llm.ngram_model import fit, score_texts
+from churnforge.llm.page_text import extract_text
 from churnforge.llm.quality_rules import quality_rules
 from churnforge.llm.secret_scan import RULES, scan_versions
+from churnforge.llm.toxicity import learn, score_toxicity
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -57,3 +59,21 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = documents.withColumn("held_out", held_out)
     scored = score_texts(documents, fit(documents.where("not held_out")))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    found = extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+TOXIC_FROM = 0.7
+
+
+def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = learn(documents, _table(spark, folder, "labels").where(~held_out), "doc_id", "toxic")
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
