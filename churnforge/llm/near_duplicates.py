@@ -151,13 +151,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE) -> DataFrame:
-    """(id, text_key, n_shingles, component_id) for each row of df.
+    """(id, text_key, n_shingles, component_id, leads) for each row of df.
 
     Rows are linked if their sets of distinct five-word shingles have a similarity of 0.75
     or more; component_id is the least id reachable over links. text_key is xxhash64 of the
     text and tells rows of one id apart. A text that is null or has no words is linked with
     nothing and has its own id; null ids take part but name a component only if all its
-    ids are null. Other columns of df are not read.
+    ids are null. leads marks one id and text of each component, the least; repeated rows
+    may both have it. Other columns of df are not read.
     """
     signed = stored(signatures(df, key, text, size), "signatures")
     texts = df.select(F.xxhash64(F.col(text)).alias("text_key"), F.col(text).cast("string").alias("text"))
@@ -186,5 +187,15 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
 
     rows = signed.select("id", "text_key", "n_shingles", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rows = stored(rows.select("id", "text_key", "n_shingles", "component"), "grouped")
-    first = rows.where("component is not null").groupBy("component").agg(F.min("id").alias("first_id"))
-    return rows.join(first, "component", "left").select("id", "text_key", "n_shingles", F.coalesce("first_id", "id").alias("component_id"))
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
+    first = rows.where("component is not null").groupBy("component").agg(F.min(order).alias("first"))
+    leads = F.col("component").isNull() | (order == F.col("first"))
+    return rows.join(first, "component", "left").select("id", "text_key", "n_shingles", F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"), leads.alias("leads"))
+
+
+def without_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of df for each group of near-duplicates, with all its columns."""
+    leaders = near_duplicates(df, key, text).where("leads").select(F.col("id").alias("leader_id"), F.col("text_key").alias("leader_text")).distinct()
+    rows = df.withColumn("copy_text", F.xxhash64(F.col(text)))
+    rows = rows.join(leaders, F.col(key).eqNullSafe(F.col("leader_id")) & (F.col("copy_text") == F.col("leader_text")), "left_semi")
+    return rows.dropDuplicates([key, "copy_text"]).drop("copy_text")

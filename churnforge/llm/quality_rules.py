@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.llm.expressions import bound
+
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -42,6 +44,24 @@ def line_passes(line: Column) -> Column:
     )
 
 
+def _repeated(words: Column) -> Column:
+    """How many words lie in windows of three words that the text has twice or more."""
+    mask = F.pow(F.lit(2), F.ceil(F.log2(F.size(words) + 1))).cast("long") - 1
+    three = F.lit(3).cast("long")
+
+    def repeated(m: Column) -> Column:
+        # A window's hash with its place in the lowest bits: sorted, equal windows are neighbours.
+        window = lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.bitwise_not(m)).bitwiseOR(i.cast("long"))
+        runs = F.sort_array(F.slice(F.transform(words, window), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))))
+        same = lambda r, x, i: F.coalesce(x.bitwiseXOR(F.get(r, i)).between(F.lit(0), m), F.lit(False))
+        near = bound(runs, lambda r: F.filter(r, lambda x, i: same(r, x, i - 1) | same(r, x, i + 1)))
+        places = F.sort_array(F.transform(near, lambda x: x.bitwiseAND(m)))
+        covered = bound(places, lambda p: F.transform(p, lambda x, i: F.least(three, F.coalesce(F.get(p, i + 1) - x, three))))
+        return F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    return bound(mask, repeated)
+
+
 def quality_rules(df: DataFrame, text: str = "text") -> DataFrame:
     """Judge each row's whole text; a null text has no words and fails.
 
@@ -49,31 +69,23 @@ def quality_rules(df: DataFrame, text: str = "text") -> DataFrame:
     clean_text (the lines that pass, in order), n_lost_words (long) and kept. Columns of
     these names are replaced; all others stay, and so does every row.
     """
-    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "n_lost_words", "kept"]
-    df = df.drop(*added)
-    rest = [F.col(f"`{c}`") for c in df.columns]
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "base_failed", "n_lost_words", "kept"]
+    df = df.drop(*({*added, "quality"} - {text}))
     own = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    words, lines, runs, mask, near, at = (F.col(f"quality_{x}") for x in ("words", "lines", "runs", "mask", "near", "at"))
-
-    df = df.select(*rest, own.alias("quality_text"), F.regexp_extract_all(own, F.lit(WORD), F.lit(0)).alias("quality_words"))
-    df = df.select("*", F.filter(F.split("quality_text", "\n"), lambda x: F.translate(x, SPACES, "") != "").alias("quality_lines"),
-                   (F.pow(F.lit(2), F.ceil(F.log2(F.size(words) + 1))).cast("long") - 1).alias("quality_mask"))
-    # A window's hash with its place in the lowest bits: sorted, equal windows are neighbours.
-    window = lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long"))
-    df = df.select("*", F.sort_array(F.slice(F.transform(words, window), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))).alias("quality_runs"))
-    same = lambda x, i: F.coalesce(x.bitwiseXOR(F.get(runs, i)).between(F.lit(0), mask), F.lit(False))
-    df = df.select("*", F.filter(runs, lambda x, i: same(x, i - 1) | same(x, i + 1)).alias("quality_near"))
-    df = df.select("*", F.sort_array(F.transform(near, lambda x: x.bitwiseAND(mask))).alias("quality_at"))
-    covered = F.transform(at, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(at, i + 1) - x, F.lit(3).cast("long"))))
-    df = df.select(
-        *rest,
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.translate("quality_text", SPACES, "")).cast("long").alias("word_chars"),
-        _count(F.col("quality_text"), SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_repeat_words"),
-        F.array_join(F.filter(lines, line_passes), "\n").alias("clean_text"),
-    )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    df = df.select(*rest, *added[:5], failed.alias("base_failed"), "clean_text", (F.col("n_words") - F.regexp_count("clean_text", F.lit(WORD))).alias("n_lost_words"))
-    return df.withColumn("kept", ~F.col("base_failed") & (F.col("n_lost_words") <= MAX_LOSS * F.col("n_words")))
+    arrays = F.struct(F.regexp_extract_all(own, F.lit(WORD), F.lit(0)).alias("words"), F.filter(F.split(own, "\n"), lambda x: F.translate(x, SPACES, "") != "").alias("lines"))
+    counted = bound(arrays, lambda x: F.struct(
+        F.size(x["words"]).cast("long").alias("n_words"),
+        F.length(F.translate(own, SPACES, "")).cast("long").alias("word_chars"),
+        _count(own, SYMBOLS).cast("long").alias("n_symbols"),
+        (F.size(x["lines"]) - F.size(F.array_distinct(x["lines"]))).cast("long").alias("n_dup_lines"),
+        _repeated(x["words"]).alias("n_repeat_words"),
+        F.array_join(F.filter(x["lines"], line_passes), "\n").alias("clean_text"),
+    ))
+    lost = bound(counted, lambda x: F.struct(
+        *(x[name].alias(name) for name in added[:6]),
+        ((x["n_words"] < MIN_WORDS) | (100 * x["n_repeat_words"] > MAX_REPEATED * x["n_words"])).alias("base_failed"),
+        (x["n_words"] - F.regexp_count(x["clean_text"], F.lit(WORD))).alias("n_lost_words"),
+    ))
+    judged = bound(lost, lambda x: F.struct(*(x[name].alias(name) for name in added[:8]), (~x["base_failed"] & (x["n_lost_words"] <= MAX_LOSS * x["n_words"])).alias("kept")))
+    rest = [F.col(f"`{c}`") for c in df.columns]
+    return df.select(*rest, judged.alias("quality")).select(*rest, *(F.col("quality")[name].alias(name) for name in added))

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.llm.byte_bpe import encode_texts
+from churnforge.llm.license_scan import find_licenses
+from churnforge.llm.mixing import copies, fit_rates, learn_domains, with_domains
 from churnforge.llm.near_duplicates import near_duplicates
 from churnforge.llm.ngram_model import fit, score_texts
 from churnforge.llm.page_text import extract_text
 from churnforge.llm.quality_rules import quality_rules
 from churnforge.llm.secret_scan import RULES, scan_versions
 from churnforge.llm.toxicity import learn, score_toxicity
+from churnforge.llm.vector_search import nearest_vectors
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -77,3 +80,34 @@ def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = learn(documents, _table(spark, folder, "labels").where(~held_out), "doc_id", "toxic")
     scored = score_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    found = nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+    return found.withColumnRenamed("id", "vec_id").select("query_id", "rank", "vec_id", "score")
+
+
+#: Wanted share of each language in the tokens of a corpus.
+LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
+
+
+def mix_languages(documents: DataFrame, labels: DataFrame, least: float = 0.0) -> DataFrame:
+    """The documents with mix_rate and mix_copies, which bring languages to their shares. Languages
+    are learned from documents that labels calls good, and hold for all by their text alone."""
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    domains = learn_domains(documents.join(good, "doc_id", "left_semi"), tuple(LANGUAGE_SHARES), domain="lang")
+    found = with_domains(documents, domains)
+    rate = fit_rates(found, list(LANGUAGE_SHARES.values()), least)
+    return found.withColumn("mix_rate", rate).withColumn("mix_copies", copies(F.col("mix_rate"), "doc_id", "text"))
+
+
+def weigh_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document for the wanted shares of languages."""
+    found = mix_languages(_table(spark, folder, "documents").select("doc_id", "text", "lang"), _table(spark, folder, "labels"))
+    return found.select("doc_id", F.col("mix_tokens").alias("n_words"), F.col("mix_domains").alias("language_chances"), F.col("mix_rate").alias("rate"), F.col("mix_copies").alias("copies"))
+
+
+def list_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents."""
+    return find_licenses(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
