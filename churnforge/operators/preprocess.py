@@ -43,8 +43,9 @@ class Encoding:
     scaled: bool = True
 
     def scale_of(self, c: str) -> float:
-        s = self.stds.get(c, 0.0)
-        return s if s and s > 0 else 1.0
+        s = self.stds.get(c) or 0.0
+        # The std of equal values may differ from 0 by rounding.
+        return s if s > 1e-12 * abs(self.means.get(c) or 0.0) else 1.0
 
     @property
     def kept_nominal(self) -> list[str]:

@@ -296,7 +296,7 @@ SELECT Y AS label, count(*) AS records, sum(c)::BIGINT AS raw_rows, (sum(c) - co
 def late_extract_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per extract date: rows, rows landing after their business day, and the largest delay in hours."""
     df = read_table(spark, folder, "subscriber_snapshots").select("extract_date", "received_at")
-    day_start = F.unix_micros(F.to_timestamp(F.col("extract_date")))
+    day_start = F.unix_date("extract_date").cast("long") * 86_400_000_000  # UTC, whatever the session's zone
     delay_us = F.unix_micros(F.col("received_at")) - day_start
     late = delay_us >= F.lit(86_400_000_000)
     g = df.groupBy("extract_date").agg(

@@ -95,7 +95,7 @@ def parse_lines(lines: DataFrame, expected: list[str] | None = None,
     reason = (F.when(F.col("_n") != len(expected), F.lit("field count"))
               .when(bad_int, F.lit("bad integer"))
               .when(bad_dec, F.lit("bad decimal"))
-              .when(y.isNull() | ~y.isin("0", "1", "+0", "+1", "-0"), F.lit("bad label")))
+              .when(~F.coalesce(y.try_cast("bigint").isin(0, 1), F.lit(False)), F.lit("bad label")))
     checked = staged.withColumn("reason", reason)
     accepted = checked.where(F.col("reason").isNull()).select(
         "file_name", "line_no", *[typed[c].alias(c) for c in expected])

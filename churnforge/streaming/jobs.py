@@ -122,7 +122,7 @@ def score_monitor(spark: SparkSession, landing: str, out: str, checkpoint: str,
         write_epoch(new.select(*keys), f"{out}/keys", epoch)
         pred = F.col("score") >= threshold
         actual = F.col("label") == 1
-        part = new.groupBy("model", F.to_date("scored_at").alias("day")).agg(
+        part = new.groupBy("model", F.date_from_unix_date(F.floor(F.unix_micros("scored_at") / 86_400_000_000).cast("int")).alias("day")).agg(
             F.count(F.lit(1)).alias("n"), F.count_if(pred).alias("pred"), F.count_if(actual).alias("actual"),
             F.count_if(pred == actual).alias("correct"))
         write_epoch(part, f"{out}/partials", epoch)
