@@ -10,7 +10,8 @@ Texts with equal sets are one node from the start. Large groups are never paired
 off. Nodes of which too many shingles occur nowhere else can have no link and are
 left out first; so go texts that merely share a common passage. A table's members
 are then compared with its least node, and only members that are still in
-different components with each other.
+different components with each other. Of those, most pairs below the similarity are
+refuted by the parity of their shingle counts before any set is read.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ HALF_WIDTH, HALF_KEYS = 3, 14
 HASHES = 2 * HALF_WIDTH * HALF_KEYS
 #: Longs in the bitmap of wanted texts, 1 MB.
 FILTER_WORDS = 1 << 17
+#: Longs of shingle parity kept for each node.
+PARITY_WORDS = 8
 
 
 def _long(x: np.ndarray) -> pa.Array:
@@ -95,8 +98,22 @@ def _tables(nodes: DataFrame) -> DataFrame:
     return live.select("node", F.explode("left").alias("half"), "right").select("node", "half", F.explode("right").alias("other")).select(F.xxhash64("half", "other").alias("table"), "node")
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """PARITY_WORDS longs for each set: a bit is on if an odd number of shingles fall on it.
+
+    Shingles that two sets share cancel out, so the bits in which the sets differ are at
+    most as many as the shingles that only one of them has.
+    """
+    flat = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    word = (flat >> np.uint64(6)).astype(np.int64) % PARITY_WORDS
+    odd = np.zeros(len(sets) * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(odd, owner * PARITY_WORDS + word, np.uint64(1) << (flat & np.uint64(63)))
+    return odd.reshape(-1, PARITY_WORDS)
+
+
 def _sets(nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) for nodes (node, text_key), from texts (text_key, text).
+    """(node, shingles, parity) for nodes (node, text_key), from texts (text_key, text).
 
     A bitmap of fixed size, which may let others through but misses none, tells Python
     which texts to cut up, so that no other text is shuffled.
@@ -114,9 +131,9 @@ def _sets(nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
             for first, found in shingle_sets(batch.column(1), size):
                 flat = _long(np.concatenate(found))
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), flat)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(found)), lists], names=["text_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(found)), lists, _lists(parities(found))], names=["text_key", "shingles", "parity"])
 
-    return texts.mapInArrow(run, "text_key long, shingles array<long>").join(nodes, "text_key").dropDuplicates(["node"]).select("node", "shingles")
+    return texts.mapInArrow(run, "text_key long, shingles array<long>, parity array<long>").join(nodes, "text_key").dropDuplicates(["node"]).select("node", "shingles", "parity")
 
 
 def _linkable(sets: DataFrame) -> DataFrame:
@@ -133,10 +150,16 @@ def _possible(a: str, b: str) -> str:
     return f"{a}.node <> {b}.node and {100 + PERCENT} * least({a}.shared, {b}.shared) >= {PERCENT} * ({a}.n + {b}.n)"
 
 
+def _near(a: str, b: str) -> str:
+    """Whether two nodes' parities allow the least similarity; true of every link."""
+    apart = " + ".join(f"bit_count({a}.parity[{k}] ^ {b}.parity[{k}])" for k in range(PARITY_WORDS))
+    return f"{100 + PERCENT} * ({apart}) <= {100 - PERCENT} * ({a}.n + {b}.n)"
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose full sets are similar enough."""
     for side in "ab":
-        pairs = pairs.join(sets.toDF(side, f"set_{side}"), side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,8 +202,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     placed = tables.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("table", "component").agg(F.count("*").alias("size"))
     main = parts.groupBy("table").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("table", F.col("main.component").alias("main"))
-    placed = stored(placed.join(main, "table"), "placed")
-    apart = F.expr(f"x.table = y.table and x.component <> y.component and (y.component = y.main or x.node < y.node) and {_possible('x', 'y')}")
+    placed = stored(placed.join(main, "table").join(sets.select("node", "parity"), "node"), "placed")
+    apart = F.expr(f"x.table = y.table and x.component <> y.component and (y.component = y.main or x.node < y.node) and {_possible('x', 'y')} and {_near('x', 'y')}")
     rest = placed.where("component <> main").alias("x").join(placed.alias("y"), apart)
     rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     found = components(links.union(_confirmed(rest, sets)))
