@@ -156,6 +156,12 @@ def _near(a: str, b: str) -> str:
     return f"{100 + PERCENT} * ({apart}) <= {100 - PERCENT} * ({a}.n + {b}.n)"
 
 
+def _least_meeting(a: str, b: str) -> str:
+    """Whether this is the table of the least halves that two nodes share, so that each pair is made once."""
+    halves = ", ".join(f"array_min(array_intersect({a}.{side}, {b}.{side}))" for side in ("left", "right"))
+    return f"{a}.table = xxhash64({halves})"
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose full sets are similar enough."""
     for side in "ab":
@@ -202,10 +208,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     placed = tables.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("table", "component").agg(F.count("*").alias("size"))
     main = parts.groupBy("table").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("table", F.col("main.component").alias("main"))
-    placed = stored(placed.join(main, "table").join(sets.select("node", "parity"), "node"), "placed")
-    apart = F.expr(f"x.table = y.table and x.component <> y.component and (y.component = y.main or x.node < y.node) and {_possible('x', 'y')} and {_near('x', 'y')}")
+    marks = sets.select("node", "parity").join(nodes.select("node", "left", "right"), "node")
+    placed = stored(placed.join(main, "table").join(marks, "node"), "placed")
+    apart = F.expr(f"x.table = y.table and x.component <> y.component and (y.component = y.main or x.node < y.node) and {_possible('x', 'y')} and {_near('x', 'y')} and {_least_meeting('x', 'y')}")
     rest = placed.where("component <> main").alias("x").join(placed.alias("y"), apart)
-    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     found = components(links.union(_confirmed(rest, sets)))
 
     rows = signed.select("id", "text_key", "n_shingles", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
