@@ -6,7 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnforge.functions.columns import DATA_COLS
 from churnforge.operators.clean import row_id_column
@@ -37,82 +36,51 @@ def sweep_file_export(spark: SparkSession, folder: str, out: str | None = None)
 MERGE_STATS = ["first_extract_id", "last_extract_id", "first_received_at", "last_received_at", "n_copies"]
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{target}/version=*/merged/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path) or []
-    return sorted(int(str(s.getPath().getParent().getParent().getName()).split("=")[1]) for s in found)
+def _batches(spark: SparkSession, target: str) -> DataFrame | None:
+    """All committed batches of the target table; None if there is none yet.
+
+    Only folders with a success marker count: what a stopped write left behind is not read.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/batch=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [str(s.getPath().getParent().toString()) for s in found]
+    return spark.read.parquet(*folders) if folders else None
 
 
-def merge_batches(spark: SparkSession, target: str, rows: DataFrame, version: int) -> None:
-    """Upsert snapshot rows into the target table, writing a new version.
+def merge_batches(spark: SparkSession, target: str, rows: DataFrame) -> None:
+    """Add snapshot rows to the target table, each extract_id as a batch of its own.
 
-    Rows whose extract_id the current version already merged are ignored, so
-    rerunning a batch changes nothing. A version counts only once both its
-    table and its list of merged ids are committed, so a stop in the middle
-    leaves the previous version in force.
+    A batch is stored as one row for each record it holds, with the record's sightings.
+    Rows and ledger are the same files, committed at once: batches whose extract_id is
+    there already are left out, so rerunning one, or restarting after a stop, changes
+    nothing. A merge costs as much as its new rows, whatever the size of the table.
     """
-    done = _versions(spark, target)
-    if version in done:
-        return
-    key_schema = T.StructType([T.StructField("extract_id", T.LongType())])
-    if done:
-        cur = spark.read.parquet(f"{target}/version={done[-1]}/table")
-        merged = spark.read.schema(key_schema).parquet(f"{target}/version={done[-1]}/merged")
-    else:
-        cur, merged = None, spark.createDataFrame([], key_schema)
-    fresh = rows.join(merged, "extract_id", "left_anti") if done else rows
-    agg = fresh.withColumn("row_id", row_id_column()).groupBy("row_id").agg(
+    done = _batches(spark, target)
+    if done is not None:
+        ids = done.select(F.col("extract_id").alias("merged_id")).distinct()
+        rows = rows.join(ids, F.col("extract_id").eqNullSafe(F.col("merged_id")), "left_anti")
+    rows.withColumn("row_id", row_id_column()).groupBy("extract_id", "row_id").agg(
         *[F.any_value(c).alias(c) for c in DATA_COLS],
-        F.min("extract_id").alias("first_extract_id"), F.max("extract_id").alias("last_extract_id"),
         F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"),
-        F.count(F.lit(1)).alias("n_copies"))
-    if cur is None:
-        new = agg
-    else:
-        a, b = cur.alias("a"), agg.alias("b")
-        j = a.join(b, "row_id", "full_outer")
-        new = j.select(
-            "row_id", *[F.coalesce(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c) for c in DATA_COLS],
-            F.least("a.first_extract_id", "b.first_extract_id").alias("first_extract_id"),
-            F.greatest("a.last_extract_id", "b.last_extract_id").alias("last_extract_id"),
-            F.least("a.first_received_at", "b.first_received_at").alias("first_received_at"),
-            F.greatest("a.last_received_at", "b.last_received_at").alias("last_received_at"),
-            (F.coalesce(F.col("a.n_copies"), F.lit(0)) + F.coalesce(F.col("b.n_copies"), F.lit(0))).alias("n_copies"))
-    base = f"{target}/version={version}"
-    new.write.mode("errorifexists").parquet(f"{base}/table")
-    merged.unionByName(fresh.select("extract_id").distinct()).distinct() \
-        .write.mode("errorifexists").parquet(f"{base}/merged")
+        F.count(F.lit(1)).alias("n_copies")).write.parquet(f"{target}/batch={uuid.uuid4().hex}")
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    done = _versions(spark, target)
-    return spark.read.parquet(f"{target}/version={done[-1]}/table")
-
+    """One row for each distinct record of all merged batches, with its first and last sighting."""
+    return _batches(spark, target).groupBy("row_id").agg(
+        *[F.any_value(c).alias(c) for c in DATA_COLS],
+        F.min("extract_id").alias("first_extract_id"), F.max("extract_id").alias("last_extract_id"),
+        F.min("first_received_at").alias("first_received_at"), F.max("last_received_at").alias("last_received_at"),
+        F.sum("n_copies").alias("n_copies"))
 
-def incremental_snapshot_merge(spark: SparkSession, folder: str, target: str | None = None,
-                               ids_per_merge: int = 64) -> DataFrame:
-    """Merge export batches in ascending extract_id order into a persistent table of distinct records.
 
-    Batches are applied in order, a group of consecutive extract ids per
-    version (the merged statistics do not depend on grouping); the last group
-    is then merged again to show that a rerun changes nothing.
-    """
+def incremental_snapshot_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge all export batches that a persistent table of distinct records does not hold yet."""
     target = target or scratch_dir(spark, f"snapshot_merge-{uuid.uuid4().hex[:12]}")
-    snaps = read_subscribers(spark, folder).select(*DATA_COLS, "extract_id", "received_at")
-    ids = [r[0] for r in snaps.select("extract_id").distinct().orderBy("extract_id").collect()]
-    groups = [ids[i:i + ids_per_merge] for i in range(0, len(ids), ids_per_merge)]
-    for v, g in enumerate(groups, start=1):
-        batch = snaps.where(F.col("extract_id").between(g[0], g[-1]))
-        merge_batches(spark, target, batch, v)
-    if groups:
-        g = groups[-1]
-        merge_batches(spark, target, snaps.where(F.col("extract_id").between(g[0], g[-1])), len(groups) + 1)
+    merge_batches(spark, target, read_subscribers(spark, folder).select(*DATA_COLS, "extract_id", "received_at"))
     return current_table(spark, target).select(*DATA_COLS, *MERGE_STATS)
 
 
-
 INCREMENTAL_SNAPSHOT_MERGE_SQL = """
 WITH sub AS (SELECT * REPLACE (""" + ", ".join(
     f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in ("V8", "V10", "V11", "V13", "V14", "V16", "V17", "V19")

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from churnforge.operators.extra_trees import fit_extra_trees
 from churnforge.operators.logistic import fit_logistic, fit_logistic_many, score_held_out
 from churnforge.operators.preprocess import Encoding, fit_encoding, fit_fold_encodings
 from churnforge.plans.experiment_reports import candidate_metric_table
-from churnforge.plans.split_reports import SEED, folded_records, open_columns, role_groups
+from churnforge.plans.split_reports import N_FOLDS, SEED, TEST_SIZE, folded_records, open_columns, role_groups
 from churnforge.session import scratch_dir
 from churnforge.sources.tables import RoleSpec, read_catalog_names, read_roles
 
@@ -30,12 +30,15 @@ C_DEFAULT = 1.0
 FOREST_DEFAULTS = {"n_estimators": 500, "max_depth": 10, "min_samples_leaf": 4, "max_features": "0.6",
                    "class_weight": None}
 TREE_MAX_BINS = 64
+#: The deepest tree that MLlib grows; settings without a depth limit use it.
+DEEPEST_TREE = 30
 
 
-def base_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, RoleSpec]:
+def base_rows(spark: SparkSession, folder: str, seed: int = SEED, test_size=TEST_SIZE,
+              k: int = N_FOLDS) -> tuple[DataFrame, RoleSpec]:
     """Clean base records with row_id, split and fold (NULL for test), persisted."""
     roles = read_roles(spark, folder)
-    rows = folded_records(spark, folder).withColumn("label", F.col(LABEL).cast("double")).persist()
+    rows = folded_records(spark, folder, seed, test_size, k).withColumn("label", F.col(LABEL).cast("double")).persist()
     return rows, roles
 
 
@@ -151,8 +154,10 @@ def _vectorised(df: DataFrame) -> DataFrame:
     return df.withColumn("fv", array_to_vector("features"))
 
 
-def _prob1(model, df: DataFrame) -> DataFrame:
-    return model.transform(df).withColumn("score", vector_to_array("probability")[1])
+def tree_estimator(seed: int = SEED) -> DecisionTreeRegressor:
+    """One tree of depth 5 with 20 rows a leaf, as in `forest_estimator`."""
+    return DecisionTreeRegressor(featuresCol="fv", labelCol="label", predictionCol="score", maxDepth=5,
+                                 minInstancesPerNode=20, maxBins=TREE_MAX_BINS, seed=seed)
 
 
 def tree_encoding(train: DataFrame, roles: RoleSpec) -> Encoding:
@@ -161,11 +166,17 @@ def tree_encoding(train: DataFrame, roles: RoleSpec) -> Encoding:
 
 
 def forest_estimator(params: dict, seed: int = SEED, weight_col: str | None = None):
+    """A forest whose score is the mean churn share of a row's leaves.
+
+    The variance of a 0/1 label is half its Gini impurity, so regression trees choose the
+    same splits; unlike MLlib's classifiers they keep sibling leaves that differ in share
+    but not in majority.
+    """
     depth = params.get("max_depth")
-    return RandomForestClassifier(
-        featuresCol="fv", labelCol="label", numTrees=int(params["n_estimators"]),
-        maxDepth=30 if depth is None else int(depth), minInstancesPerNode=int(params["min_samples_leaf"]),
-        featureSubsetStrategy=str(params["max_features"]), impurity="gini", bootstrap=True, seed=seed,
+    return RandomForestRegressor(
+        featuresCol="fv", labelCol="label", predictionCol="score", numTrees=int(params["n_estimators"]),
+        maxDepth=DEEPEST_TREE if depth is None else int(depth), minInstancesPerNode=int(params["min_samples_leaf"]),
+        featureSubsetStrategy=str(params["max_features"]), bootstrap=True, seed=seed,
         maxBins=TREE_MAX_BINS, maxMemoryInMB=2048, cacheNodeIds=True,
         **({"weightCol": weight_col} if weight_col else {}))
 
@@ -185,8 +196,8 @@ def forest_fit_score(roles: RoleSpec, params: dict, seed: int = SEED):
         weight = None
         if params.get("class_weight") in ("balanced", "balanced_subsample"):
             x, weight = with_balanced_weight(x), "w"
-        model = forest_estimator(params, seed, weight).fit(x.repartition(8).persist())
-        return _prob1(model, _vectorised(enc.transform(held))).select("row_id", "label", "score")
+        model = forest_estimator(params, seed, weight).fit(x.persist())
+        return model.transform(_vectorised(enc.transform(held))).select("row_id", "label", "score")
     return fit_score
 
 
@@ -196,10 +207,8 @@ def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     train = rows.where(F.col("split") == "train_val")
     test = rows.where(F.col("split") == "test")
     enc = tree_encoding(train, roles)
-    model = DecisionTreeClassifier(featuresCol="fv", labelCol="label", maxDepth=5, minInstancesPerNode=20,
-                                   impurity="gini", maxBins=TREE_MAX_BINS, seed=SEED).fit(
-        _vectorised(enc.transform(train)))
-    return _prob1(model, _vectorised(enc.transform(test))).select(
+    model = tree_estimator().fit(_vectorised(enc.transform(train)))
+    return model.transform(_vectorised(enc.transform(test))).select(
         "row_id", F.col("label").cast("long").alias("label"), "score")
 
 
@@ -233,7 +242,7 @@ def importance_top_k(spark: SparkSession, folder: str, k: int = 8, out: str | No
     train = rows.where(F.col("split") == "train_val")
     enc = tree_encoding(train, roles)
     x = _vectorised(enc.transform(train))
-    model = forest_estimator(FOREST_DEFAULTS).fit(x.repartition(8).persist())
+    model = forest_estimator(FOREST_DEFAULTS).fit(x.persist())
     names = enc.feature_names()
     top = top_importances(model.featureImportances.toArray(), names, k)
     pos = [names.index(n) for _, n, _ in top]

@@ -3,9 +3,9 @@
 Structured Streaming replays an unfinished micro-batch after a restart with
 the same epoch id and the same input. Each epoch therefore writes to its own
 folder ``<base>/epoch=<id>/run=<attempt>``; an epoch that already has a
-committed attempt (a ``_SUCCESS`` marker) is skipped, and failed attempts are
-invisible because the file committer publishes files only on job commit.
-Readers see every committed epoch, optionally only those before a given one.
+committed attempt (a ``_SUCCESS`` marker) is skipped. A stop during the commit can
+leave files of an attempt without its marker, so readers open marked attempts only,
+one for each epoch. They see every committed epoch, optionally only those before a given one.
 """
 
 from __future__ import annotations
@@ -38,11 +38,15 @@ def write_epoch(df: DataFrame, base: str, epoch: int) -> None:
 
 def read_epochs(spark: SparkSession, base: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All committed epochs (or those before ``before``), with the data's own schema."""
-    if not _glob(spark, f"{base}/epoch=*/run=*/_SUCCESS"):
+    committed = {}
+    for marker in sorted(_glob(spark, f"{base}/epoch=*/run=*/_SUCCESS")):
+        attempt = marker.removesuffix("/_SUCCESS")
+        committed.setdefault(attempt.rsplit("/", 1)[0], attempt)
+    if not committed:
         return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()),
                                                T.StructField("run", T.StringType())])
-    df = spark.read.schema(full).option("basePath", base).parquet(f"{base}/epoch=*/run=*")
+    df = spark.read.schema(full).option("basePath", base).parquet(*committed.values())
     if before is not None:
         df = df.where(F.col("epoch") < before)
     return df.select(*schema.fieldNames())

@@ -1,5 +1,6 @@
 """File round trips and the incremental merge."""
 
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
@@ -19,11 +20,18 @@ def test_csv_json_round_trip_keeps_doubles_and_arrays(spark):
     assert differences(df, read_json(spark, f"{base}/json", df.schema)) == 0
 
 
-def test_merge_is_idempotent_and_matches_one_pass(spark, sf01):
+def test_merge_survives_stops_and_reruns(spark, sf01):
     target = tempfile.mkdtemp(prefix="merge-test-")
-    out = FR.incremental_snapshot_merge(spark, sf01, target=f"{target}/t", ids_per_merge=200)
+    snaps = spark.read.parquet(f"{sf01}/subscriber_snapshots.parquet")
+    early = snaps.where(F.col("extract_id") < 10000100)
+    FR.merge_batches(spark, target, early)
+    # A write that stopped before its commit: files without a success marker.
+    FR.merge_batches(spark, f"{target}/other", snaps)
+    stopped = next(pathlib.Path(f"{target}/other").glob("batch=*"))
+    (stopped / "_SUCCESS").unlink()
+    stopped.rename(f"{target}/batch=stopped")
+    out = FR.incremental_snapshot_merge(spark, sf01, target=target)
     assert_same(out, FR.INCREMENTAL_SNAPSHOT_MERGE_SQL, sf01)
-    before = FR.current_table(spark, f"{target}/t")
-    snaps = spark.read.parquet(f"{sf01}/subscriber_snapshots.parquet").where(F.col("extract_id") < 10000100)
-    FR.merge_batches(spark, f"{target}/t", snaps, 99)
-    assert differences(before, FR.current_table(spark, f"{target}/t")) == 0
+    before = FR.current_table(spark, target)
+    FR.merge_batches(spark, target, early)
+    assert differences(before, FR.current_table(spark, target)) == 0

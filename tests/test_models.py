@@ -9,6 +9,7 @@ from churnforge.operators.extra_trees import fit_extra_trees
 from churnforge.operators.logistic import fit_logistic
 from churnforge.operators.metrics import ranking_metrics
 from churnforge.operators.neural import MLPSpec, prepare_rows, score_by_fold, train_many
+from churnforge.plans.model_reports import _vectorised, tree_estimator
 
 
 def _planted(spark, n=1500, d=4, seed=3, parts=4):
@@ -109,3 +110,16 @@ def test_network_beats_majority(spark):
     col = test.select(models[0].score().alias("s")).collect()
     udf_scores = sorted(r.score for r in scored.collect())
     assert np.allclose(sorted(r.s for r in col), udf_scores, atol=1e-9)
+
+
+def test_trees_keep_leaves_of_unequal_share(spark):
+    rows = [([float(g)], float(i < (10 if g == 0 else 40))) for g in (0, 1) for i in range(100)]
+    df = _vectorised(spark.createDataFrame(rows, "features array<double>, label double"))
+    scores = {round(r.score, 9) for r in tree_estimator().fit(df).transform(df).collect()}
+    assert scores == {0.1, 0.4}
+
+
+def test_logistic_fails_without_convergence(spark):
+    df, _, _ = _planted(spark, n=200)
+    with pytest.raises(ArithmeticError):
+        fit_logistic(df.persist(), 4, max_iter=1)
