@@ -8,7 +8,7 @@ from churnforge.operators.crossval import fold_metrics, out_of_fold
 from churnforge.operators.extra_trees import fit_extra_trees
 from churnforge.operators.logistic import fit_logistic
 from churnforge.operators.metrics import ranking_metrics
-from churnforge.operators.neural import MLPSpec, prepare_rows, score_by_fold, train_many
+from churnforge.operators.neural import MLPSpec, score_by_fold, train_many
 from churnforge.plans.model_reports import _vectorised, tree_estimator
 
 
@@ -99,7 +99,7 @@ def test_extra_trees_leaf_size(spark):
 
 def test_network_beats_majority(spark):
     df, _, y = _planted(spark, n=1500)
-    rows = prepare_rows(df.withColumn("fold", F.when(F.col("fold") == 0, None).otherwise(F.col("fold"))), n_rows=1500)
+    rows = df.withColumn("fold", F.when(F.col("fold") == 0, None).otherwise(F.col("fold"))).persist()
     train = rows.where(F.col("fold").isNotNull())
     models = train_many(train, 4, [(MLPSpec((8,), "relu", 1e-4, 0.01), None)], max_epochs=200)
     test = rows.where(F.col("fold").isNull())
@@ -123,3 +123,12 @@ def test_logistic_fails_without_convergence(spark):
     df, _, _ = _planted(spark, n=200)
     with pytest.raises(ArithmeticError):
         fit_logistic(df.persist(), 4, max_iter=1)
+
+
+def test_network_does_not_depend_on_partitions(spark):
+    df, _, _ = _planted(spark, n=600)
+    runs = [(MLPSpec((6,), "relu", 1e-4, 0.01), 0), (MLPSpec((4, 3), "tanh", 1e-3, 0.005), None)]
+    for limit in (100, 10_000):
+        fits = [train_many(df.repartition(n), 4, runs, max_epochs=20, fit_rows=limit) for n in (1, 3, 8)]
+        for other in fits[1:]:
+            assert all(np.array_equal(a.theta, b.theta) for a, b in zip(fits[0], other))
