@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.llm.byte_bpe import encode_texts
@@ -19,15 +19,17 @@ from churnforge.llm.secret_scan import masked, scan_versions
 from churnforge.llm.storage import stored
 
 
-def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
+def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     """The given columns, with another text and its length."""
-    docs = docs.withColumn("text", F.expr(text))
+    docs = docs.withColumn("text", text)
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, without their bad lines."""
-    return _with_text(quality_rules(docs).where("kept"), "if(n_lost_words > 0, clean_text, text)", docs.columns)
+    # The planner would move a filter below the rules and so run them twice for each text; it leaves explode in place.
+    text = F.explode(F.expr("if(kept, array(if(n_lost_words > 0, clean_text, text)), array())"))
+    return _with_text(quality_rules(docs), text, docs.columns)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +40,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with [secret] in place of each secret."""
     found = scan_versions(docs)
-    return _with_text(found.withColumn("text", masked(F.col("text"), F.col("secret_spans"))), "text", docs.columns)
+    return _with_text(found, masked(F.col("text"), F.col("secret_spans")), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
