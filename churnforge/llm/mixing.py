@@ -85,7 +85,8 @@ def fit_rates(df: DataFrame, targets: list[float], least: float = 0.0) -> Column
     """The rate of each row of df (mix_tokens, mix_domains), as a column over them.
 
     targets: wanted tokens of each domain, as shares of all tokens in df. No rate is below
-    `least`. Raises RuntimeError if rates still change after PASSES passes.
+    `least`; where that keeps a domain above its target, all targets grow alike until it
+    fits, so that the shares are right in a larger corpus. Raises RuntimeError if rates still change after PASSES passes.
     """
     df = stored(df.select("mix_tokens", "mix_domains"), "domains")
     pulls: list[list[float]] = []
@@ -100,15 +101,18 @@ def fit_rates(df: DataFrame, targets: list[float], least: float = 0.0) -> Column
     total = df.agg(F.sum("mix_tokens")).first()[0]
     if not total:
         return rate()
-    before = None
+    wanted, before = np.array(targets, float), None
     for _ in range(PASSES):
         tokens = F.col("mix_tokens") * rate()
         now = np.array(df.agg(*(F.sum(tokens * F.get("mix_domains", F.lit(k))) for k in range(len(targets)))).first(), float) / total
         scale = np.maximum(now if before is None else scale, 1e-6)  # shares at rates of one: small domains move as fast as large ones
-        if before is not None and np.abs((now - before) / scale).max() < TOLERANCE:
+        if before is None:
+            bound_by = wanted > 0
+            wanted = wanted * max(1.0, (min(1.0, least) * now[bound_by] / wanted[bound_by]).max(initial=0))
+        elif np.abs((now - before) / scale).max() < TOLERANCE:
             return rate()
         before = now
-        pulls.append(((now - np.array(targets)) / scale).tolist())
+        pulls.append(((now - wanted) / scale).tolist())
     raise RuntimeError(f"document rates still change after {PASSES} passes")
 
 
