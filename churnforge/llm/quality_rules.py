@@ -22,10 +22,16 @@ MIN_WORDS, MAX_REPEATED = 50, 50
 MAX_SYMBOLS, MAX_SHOUTS = 0.3, 0.5
 #: or if it is a row of links: so many separators, and at least this share of its words.
 MIN_SEPARATORS, SEPARATOR_SHARE = 3, 0.2
+#: or if at least this share of its words are phrases that belong to the page rather than to its text.
+PHRASE_SHARE = 0.2
 #: Largest share of its words that a text may lose with its failed lines.
 MAX_LOSS = 0.5
-#: Lines that belong to the page rather than to its text.
-BOILERPLATE = r"(?i)\b(enable javascript|accept (all )?cookies|lorem ipsum|all rights reserved|click here to (subscribe|continue))\b"
+#: Placeholder text counts with all its words that follow.
+LOREM = (
+    "lorem ipsum dolor sit amet consectetur adipiscing adipisicing elit sed do eiusmod tempor incididunt ut labore et dolore magna aliqua enim ad minim veniam quis nostrud exercitation ullamco laboris nisi aliquip ex ea"
+    " commodo consequat duis aute irure in reprehenderit voluptate velit esse cillum eu fugiat nulla pariatur excepteur sint occaecat cupidatat non proident sunt culpa qui officia deserunt mollit anim id est laborum"
+)
+BOILERPLATE = rf"(?i)\b(enable javascript|accept (all )?cookies|lorem ipsum(?:[\s,.]++(?:{'|'.join(LOREM.split())})\b)*+|all rights reserved|click here to (subscribe|continue))\b"
 
 
 def _count(text: Column, letters: str) -> Column:
@@ -40,7 +46,7 @@ def line_passes(line: Column) -> Column:
         (_count(line, SYMBOLS) > MAX_SYMBOLS * words)
         | (_count(line, "!") > MAX_SHOUTS * words)
         | ((separators >= MIN_SEPARATORS) & (separators >= SEPARATOR_SHARE * words))
-        | line.rlike(BOILERPLATE)
+        | (line.rlike(BOILERPLATE) & (F.regexp_count(F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " "), F.lit(WORD)) >= PHRASE_SHARE * words))
     )
 
 
