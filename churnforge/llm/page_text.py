@@ -1,8 +1,8 @@
 """Main text of web pages, without the templates of their sites.
 
-Every element outside a page's article gets a hash of its subtree. Spark counts on how
-many pages of a host each hash occurs; subtrees that recur on many are the site's
-template and are deleted. Menus, adverts and the like that differ from page to page
+Every block outside a page's article gets a hash of its subtree. Spark counts on how many
+different pages of a host each hash occurs; blocks that recur on a large share of them are
+the site's template and are deleted. Menus, adverts and the like that differ from page to page
 are known by their tags, roles and class names.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from churnforge.llm.storage import stored, with_package
 
-#: A subtree on so many different pages of a host is part of its template.
-TEMPLATE_PAGES = 10
+#: A block on so many different pages of a host, and on this share of them, is part of its template.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.3
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[/a-zA-Z][^>]*(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([\w:-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|([\w:-]+)""")
@@ -28,6 +28,8 @@ ATTRIBUTE = re.compile(r"""([\w:-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(
 RAW = {name: re.compile(rf"</{name}\b", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe", "xmp")}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Headings, items and cells recur in real text too; they are deleted only with a block around them.
+NO_TEMPLATE = INLINE | frozenset("html body head article main h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption summary legend".split())
 UNWANTED_TAGS = frozenset("head nav header footer aside form button select menu dialog template svg object canvas".split()) | RAW.keys()
 UNWANTED_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu menubar".split())
 UNWANTED_NAMES = frozenset(
@@ -126,24 +128,40 @@ def _inside(element: Element | None, outer: Element) -> bool:
     return element is outer
 
 
-def subtrees(page: str) -> set[int]:
-    """Digests of the elements that a site's template may consist of: those outside the main text."""
-    return {e.digest - (1 << 63) for e in read_page(page)[0] if not e.place and not e.holds_main and e.tag not in ("html", "body", "head")}
+def _place(elements: list[Element]) -> str:
+    """The kind of main element that holds the page's text, if any."""
+    places = {e.place for e in elements if not e.unwanted}
+    return "article" if "article" in places else "main" if "main" in places else ""
+
+
+def _text(elements: list[Element], pieces: list[tuple[str, Element]], wanted: str) -> str:
+    return " ".join("".join(piece for piece, e in pieces if not e.unwanted and (not wanted or e.place == wanted)).split())
+
+
+def _may_recur(e: Element) -> bool:
+    return e.tag not in NO_TEMPLATE and not e.place and not e.holds_main
+
+
+def text_blocks(page: str) -> tuple[int, set[int]]:
+    """A digest of the page's text, and those of the blocks in it that a site's template may consist of."""
+    elements, pieces = read_page(page)
+    wanted = _place(elements)
+    blocks = {e.digest - (1 << 63) for e in elements if not e.unwanted and (not wanted or e.place == wanted) and _may_recur(e)}
+    return xxhash.xxh64_intdigest(_text(elements, pieces, wanted)) - (1 << 63), blocks
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     elements, pieces = read_page(page)
-    places = {e.place for e in elements if not e.unwanted}
-    wanted = "article" if "article" in places else "main" if "main" in places else ""
-    for e in elements:  # parents come first
-        e.unwanted = e.unwanted or e.parent.unwanted or not e.place and not e.holds_main and e.digest - (1 << 63) in template
-    return " ".join("".join(piece for piece, e in pieces if not e.unwanted and (not wanted or e.place == wanted)).split())
+    wanted = _place(elements)
+    for e in elements if template else ():  # parents come first
+        e.unwanted = e.unwanted or e.parent.unwanted or _may_recur(e) and e.digest - (1 << 63) in template
+    return _text(elements, pieces, wanted)
 
 
 def extract_text(df: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
     """Add main_text, the main text of each row's whole page: "" if there is none, or for a null page.
 
-    Copies of a page count once towards a template. Pages without a host, or with a null
+    Pages with the same text count once towards a template. Pages without a host, or with a null
     url, share one. A column named main_text is replaced; all others stay, and so does every row.
     """
     df = with_package(df).drop("main_text")
@@ -151,14 +169,18 @@ def extract_text(df: DataFrame, page: str = "html", url: str = "url") -> DataFra
     whole = F.coalesce(F.col(page).cast("string"), F.lit(""))
     source = df.select("*", host.alias("page_host"), F.xxhash64(host, whole).alias("page_key"), whole.alias("page_source"))
 
-    def list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each block, and one without a block for the page itself."""
         for batch in batches:
-            found = [(h, k, d) for h, k, p in zip(*(c.to_pylist() for c in batch.columns)) for d in subtrees(p)]
-            yield pa.RecordBatch.from_pylist([{"page_host": h, "page_key": k, "subtree": d} for h, k, d in found], schema=pa.schema([("page_host", pa.string()), ("page_key", pa.int64()), ("subtree", pa.int64())]))
+            found = [(h, k, body, d) for h, k, p in zip(*(c.to_pylist() for c in batch.columns)) for body, blocks in [text_blocks(p)] for d in (None, *blocks)]
+            columns = zip(*found) if found else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64()))], names=["page_host", "page_key", "body", "subtree"])
 
-    found = source.select("page_host", "page_key", "page_source").mapInArrow(list_subtrees, "page_host string, page_key long, subtree long")
+    found = source.select("page_host", "page_key", "page_source").mapInArrow(list_blocks, "page_host string, page_key long, body long, subtree long")
     found = stored(found.distinct(), "subtrees")
-    common = found.groupBy("page_host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES).select("page_host", "subtree")
+    counts = found.select("page_host", "subtree", "body").distinct().groupBy("page_host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+    hosts = counts.where("subtree is null").select("page_host", F.col("pages").alias("all_pages"))
+    common = counts.where("subtree is not null").join(hosts, "page_host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")).select("page_host", "subtree")
     template = found.join(common, ["page_host", "subtree"], "left_semi").groupBy("page_key").agg(F.collect_set("subtree").alias("page_template"))
     source = source.join(template, "page_key", "left").select(*(F.col(f"`{c}`") for c in df.columns), "page_source", "page_template")
     schema = df.withColumn("main_text", F.lit("")).schema
