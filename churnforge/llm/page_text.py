@@ -1,8 +1,8 @@
 """Main text of web pages, without the templates of their sites.
 
-Every block outside a page's article gets a hash of its subtree. Spark counts on how many
+Every block of a page's text gets a hash of its subtree. Spark counts on how many
 different pages of a host each hash occurs; blocks that recur on a large share of them are
-the site's template and are deleted. Menus, adverts and the like that differ from page to page
+the site's template and are deleted, inside articles as well. Menus, adverts and the like that differ from page to page
 are known by their tags, roles and class names.
 """
 
@@ -139,7 +139,7 @@ def _text(elements: list[Element], pieces: list[tuple[str, Element]], wanted: st
 
 
 def _may_recur(e: Element) -> bool:
-    return e.tag not in NO_TEMPLATE and not e.place and not e.holds_main
+    return e.tag not in NO_TEMPLATE and not e.holds_main
 
 
 def text_blocks(page: str) -> tuple[int, set[int]]:
