@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.llm.byte_bpe import encode_texts
+from churnforge.llm.hard_negatives import hard_negatives
 from churnforge.llm.license_scan import find_licenses
+from churnforge.llm.manifest import folded, row_digest, siblings, with_proofs
 from churnforge.llm.mixing import copies, fit_rates, learn_domains, with_domains
 from churnforge.llm.near_duplicates import near_duplicates
 from churnforge.llm.ngram_model import fit, score_texts
 from churnforge.llm.page_text import extract_text
 from churnforge.llm.quality_rules import quality_rules
 from churnforge.llm.secret_scan import RULES, scan_versions
+from churnforge.llm.similar_vectors import similar_vectors
 from churnforge.llm.toxicity import learn, score_toxicity
 from churnforge.llm.vector_search import nearest_vectors
 
@@ -111,3 +114,30 @@ def weigh_documents(spark: SparkSession, folder: str) -> DataFrame:
 def list_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents."""
     return find_licenses(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset, tried on documents of which half
+    have lost their line ends since."""
+    documents = _table(spark, folder, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    now = F.when(changed & F.contains("text", F.lit("\n")), row_digest(*fields, F.replace("text", F.lit("\n"), F.lit(""))))
+    rows = documents.select("doc_id", "source", row_digest(*fields, F.col("text")).alias("leaf"), now.alias("leaf_now"))
+    proof = F.col("proof")
+    proved = with_proofs(rows, "leaf", "source", "doc_id").withColumn("folded_root", folded(F.coalesce("leaf_now", "leaf"), proof))
+    return proved.select("doc_id", "leaf", proof["subroot"].alias("subroot"), proof["root"].alias("root"), F.sha2(siblings(proof), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == proof["root"]).alias("verified"))
+
+
+def mine_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with one label in seven taken to be wrong."""
+    vectors = _table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0, label=label)
+
+
+def group_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every vector; the one with the least id is kept."""
+    found = similar_vectors(_table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
