@@ -27,6 +27,10 @@ SAMPLE = 400
 NEAR_ONE, STEP, TOLERANCE, PASSES = 0.01, 0.9, 1e-3, 60
 
 
+#: Chances below this count as none. The most that a row may be used, unless told otherwise.
+NEGLIGIBLE, MOST = 0.2, 20.0
+
+
 class Domains(NamedTuple):
     names: tuple[str, ...]
     weights: np.ndarray
@@ -43,19 +47,45 @@ def features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         yield first, np.sqrt(counts / np.maximum(1, sizes)[:, None])
 
 
+def _sure_chances(x: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Chances without negligible ones, which would add up to whole texts of a rare domain."""
+    y = _chances(x, weights, offsets)
+    y[y < np.minimum(NEGLIGIBLE, y.max(1, keepdims=True))] = 0
+    return y / y.sum(1, keepdims=True)
+
+
 def _chances(x: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     y = x @ weights + offsets
     y = np.exp(y - y.max(1, keepdims=True))
     return y / y.sum(1, keepdims=True)
 
 
-def learn_domains(labelled: DataFrame, names: tuple[str, ...], domain: str = "domain", text: str = "text", sample: int = SAMPLE) -> Domains:
-    """Train on at most `sample` rows of each named domain. One without rows is never predicted."""
-    rows = labelled.select(F.col(domain).alias("domain"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    drawn = [rows.where(F.col("domain") == name).orderBy(F.xxhash64("text")).limit(sample).toArrow() for name in names]
-    x = np.concatenate([f for part in drawn if len(part) for _, f in features(part.column("text").combine_chunks())] or [np.zeros((0, FEATURES))])
-    y = np.repeat(np.eye(len(names)), [len(part) for part in drawn], axis=0)
-    weights, offsets = np.zeros((FEATURES, len(names))), np.where([len(part) > 0 for part in drawn], 0.0, -30.0)
+def learn_domains(df: DataFrame, keys: DataFrame, names: tuple[str, ...], key: str = "doc_id", domain: str = "domain", text: str = "text", sample: int = SAMPLE) -> Domains:
+    """Train on at most `sample` rows of each named domain, drawn from those whose key is in `keys`
+    (one column, `key`). A domain without rows is never predicted.
+
+    Only keys are drawn and joined; the chosen ones, of bounded number, then fetch their texts, of
+    which the driver gets the features.
+    """
+    df = with_package(df)
+    drawable = df.where(F.col(domain).isin(*names)).select(F.col(key).alias("key"), F.col(domain).alias("domain")).join(keys.select(F.col(key).alias("key")), "key", "left_semi")
+    drawn = None
+    for name in names:
+        some = drawable.where(F.col("domain") == name).orderBy(F.xxhash64("key"), "key").limit(sample)
+        drawn = some if drawn is None else drawn.union(some)
+    texts = df.select(F.col(key).alias("key"), F.col(domain).alias("domain"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    texts = texts.join(F.broadcast(stored(drawn.distinct(), "sample")), ["key", "domain"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, x in features(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(x)), pa.array(list(x))], names=["domain", "x"])
+
+    found = texts.select("domain", "text").mapInArrow(run, "domain string, x array<double>").toPandas()
+    x = np.stack(found.x) if len(found) else np.zeros((0, FEATURES))
+    order = np.lexsort([*x.T[:8], found.domain])  # rounding must not depend on the order of rows
+    x, y = x[order], found.domain.to_numpy()[order, None] == np.array(names, object)
+    weights, offsets = np.zeros((FEATURES, len(names))), np.where(y.any(0), 0.0, -30.0) if len(y) else np.full(len(names), -30.0)
     for _ in range(300 if len(x) else 0):
         miss = (_chances(x, weights, offsets) - y) / len(x)
         weights -= 20 * (x.T @ miss + 1e-5 * weights)
@@ -67,7 +97,7 @@ def with_domains(df: DataFrame, domains: Domains, text: str = "text") -> DataFra
     """Add mix_tokens (words of the whole text; none for null) and mix_domains (a chance for each domain)."""
     df = with_package(df).drop("mix_tokens", "mix_domains")
     shared = df.sparkSession.sparkContext.broadcast(domains)
-    source = df.withColumn("mix_text", F.coalesce(F.col(text).cast("string"), F.lit("")))
+    source = df.select("*", F.coalesce(F.col(text).cast("string"), F.lit("")).alias("mix_text"))
     schema = df.select("*", F.lit(0).cast("long").alias("mix_tokens"), F.array(F.lit(0.0)).alias("mix_domains")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,23 +106,25 @@ def with_domains(df: DataFrame, domains: Domains, text: str = "text") -> DataFra
             texts = batch.columns[-1]
             for (first, x), found in zip(features(texts), words(texts)):
                 own = batch.slice(first, len(x)).columns[:-1]
-                yield pa.RecordBatch.from_arrays([*own, pa.array(found.counts), pa.array(list(_chances(x, weights, offsets)))], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*own, pa.array(found.counts), pa.array(list(_sure_chances(x, weights, offsets)))], names=schema.names)
 
     return source.mapInArrow(run, schema)
 
 
-def fit_rates(df: DataFrame, targets: list[float], least: float = 0.0) -> Column:
+def fit_rates(df: DataFrame, targets: list[float], least: float = 0.0, most: float = MOST) -> Column:
     """The rate of each row of df (mix_tokens, mix_domains), as a column over them.
 
     targets: wanted tokens of each domain, as shares of all tokens in df. No rate is below
     `least`; where that keeps a domain above its target, all targets grow alike until it
-    fits, so that the shares are right in a larger corpus. Raises RuntimeError if rates still change after PASSES passes.
+    fits, so that the shares are right in a larger corpus. No rate is above `most`, so a domain
+    with too few tokens stays below its target, and one without any has none. If rates still
+    change after PASSES passes, those nearest to the targets are taken. `domain_tokens` tells what they reach.
     """
     df = stored(df.select("mix_tokens", "mix_domains"), "domains")
     pulls: list[list[float]] = []
     # A row's rate follows from the pulls of all passes so far.
     pull = lambda p: F.aggregate(F.zip_with("mix_domains", p, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    step = lambda rate, p: F.greatest(F.lit(float(least)), rate - STEP * (pull(p) + NEAR_ONE * (rate - 1)))
+    step = lambda rate, p: F.least(F.lit(float(most)), F.greatest(F.lit(float(least)), rate - STEP * (pull(p) + NEAR_ONE * (rate - 1))))
 
     def rate() -> Column:
         steps = F.array(*(F.array(*map(F.lit, p)) for p in pulls)) if pulls else F.array().cast("array<array<double>>")
@@ -102,18 +134,26 @@ def fit_rates(df: DataFrame, targets: list[float], least: float = 0.0) -> Column
     if not total:
         return rate()
     wanted, before = np.array(targets, float), None
-    for _ in range(PASSES):
-        tokens = F.col("mix_tokens") * rate()
-        now = np.array(df.agg(*(F.sum(tokens * F.get("mix_domains", F.lit(k))) for k in range(len(targets)))).first(), float) / total
+    nearest = np.inf, 0
+    for done in range(PASSES):
+        now = np.array(domain_tokens(df, rate(), len(targets)), float) / total
         scale = np.maximum(now if before is None else scale, 1e-6)  # shares at rates of one: small domains move as fast as large ones
         if before is None:
             bound_by = wanted > 0
             wanted = wanted * max(1.0, (min(1.0, least) * now[bound_by] / wanted[bound_by]).max(initial=0))
         elif np.abs((now - before) / scale).max() < TOLERANCE:
             return rate()
+        nearest = min(nearest, (np.abs(now - wanted).max(), done))
         before = now
         pulls.append(((now - wanted) / scale).tolist())
-    raise RuntimeError(f"document rates still change after {PASSES} passes")
+    del pulls[nearest[1] :]
+    return rate()
+
+
+def domain_tokens(df: DataFrame, rate: Column, domains: int) -> tuple[float, ...]:
+    """Expected tokens of each domain if each row is used at its rate."""
+    tokens = F.col("mix_tokens") * rate
+    return tuple(df.agg(*(F.sum(tokens * F.get("mix_domains", F.lit(k))) for k in range(domains))).first())
 
 
 def copies(rate: Column, *keys: str) -> Column:

@@ -98,8 +98,7 @@ LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 def mix_languages(documents: DataFrame, labels: DataFrame, least: float = 0.0) -> DataFrame:
     """The documents with mix_rate and mix_copies, which bring languages to their shares. Languages
     are learned from documents that labels calls good, and hold for all by their text alone."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    domains = learn_domains(documents.join(good, "doc_id", "left_semi"), tuple(LANGUAGE_SHARES), domain="lang")
+    domains = learn_domains(documents, labels.where("quality = 1"), tuple(LANGUAGE_SHARES), domain="lang")
     found = with_domains(documents, domains)
     rate = fit_rates(found, list(LANGUAGE_SHARES.values()), least)
     return found.withColumn("mix_rate", rate).withColumn("mix_copies", copies(F.col("mix_rate"), "doc_id", "text"))
