@@ -44,21 +44,27 @@ class Nearest:
         self.ids, self.queries, self.k = ids, queries, k
         self.turned = rotation(queries.shape[1])
         self.projected = (queries @ self.turned / np.sqrt(queries.shape[1])).T.astype(np.float32)
-        self.lengths = np.linalg.norm(queries, axis=1)
+        self.lengths = np.linalg.norm(queries, axis=1).astype(np.float32)
         self.found = np.empty(0, [("query", np.int64), ("id", np.int64), ("score", float)])
         self.least = np.full(len(ids), -np.inf)  # score of the k-th found
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         bits, scale, error = encode(vectors, self.turned)
         signs = np.unpackbits(bits, axis=1, count=vectors.shape[1]).astype(np.float32) * 2 - 1
-        about = signs @ self.projected * scale[:, None]
-        off = BOUND * error[:, None] * self.lengths
-        own = ids[:, None] == self.ids
-        least = self.least
-        if len(ids) > self.k:
+        highest = signs @ self.projected
+        highest *= scale.astype(np.float32)[:, None]
+        # Single precision may be off by a millionth of the lengths or so.
+        off = (BOUND * error + 1e-5 * scale).astype(np.float32)
+        highest += off[:, None] * self.lengths
+        asked = np.flatnonzero(np.isin(ids, self.ids))
+        own, query = np.nonzero(ids[asked, None] == self.ids)
+        highest[asked[own], query] = -np.inf
+        near = highest >= self.least
+        if len(ids) > self.k and np.count_nonzero(near) > 8 * self.k * len(self.ids):
             # k vectors surely reach the k-th largest lower bound.
-            least = np.maximum(least, -np.partition(np.where(own, np.inf, off - about), self.k - 1, axis=0)[self.k - 1])
-        row, query = np.nonzero((about + off >= least) & ~own)
+            lowest = highest - 2 * off[:, None] * self.lengths
+            near &= highest >= np.partition(lowest, -self.k, axis=0)[-self.k]
+        row, query = np.nonzero(near)
         found = np.empty(len(row), self.found.dtype)
         for a in range(0, len(row), 1 << 17):
             b = slice(a, a + (1 << 17))
