@@ -25,7 +25,9 @@ from churnforge.llm.word_arrays import words
 #: The hash of the mark behind a text, which counts as a token.
 END = np.uint64(1)
 #: Tokens that a file of the model is laid out for, and those counted together before they are sent on.
-FILE_TOKENS, COUNTED_TOKENS = 8_000_000, 4_000_000
+FILE_TOKENS, COUNTED_TOKENS = 1_000_000, 2_000_000
+#: Files that a worker keeps open.
+OPEN_FILES = 256
 BASE_ADDED = 0.1
 
 
@@ -69,6 +71,10 @@ def _save(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(own, f"{folder}/{name}")
 
 
+def _count_kind(most: int) -> type:
+    return np.uint32 if most < 2**32 else np.uint64
+
+
 def _mapped(path: str, kind: type, width: int = 1) -> np.ndarray:
     array = np.memmap(path, kind, "r") if os.path.getsize(path) else np.empty(0, kind)
     return array.reshape(-1, width) if width > 1 else array
@@ -100,6 +106,8 @@ class Vocabulary:
 
     def file(self, name: str, part: int, kind: type, width: int = 1) -> np.ndarray:
         if (name, part) not in self.files:
+            if len(self.files) >= OPEN_FILES:
+                self.files.clear()
             self.files[name, part] = _mapped(f"{self.model.folder}/{name}-{part}", kind, width)
         return self.files[name, part]
 
@@ -197,6 +205,8 @@ def fit(df: DataFrame, text: str = "text") -> Model | None:
             _save(folder, f"counts-{part}", np.empty(0, np.int64))
     before = np.cumsum([0, *saved.tokens]).tolist()
     total = before[-1]
+    if saved.types.sum() >= 2**32 - 1:
+        raise ValueError("a pair of words is one 64-bit key, so there may be 2^32 - 2 different words at most")
     model = Model(folder, bits, np.cumsum([0, *saved.types]), total, size[0], 1 + total // FILE_TOKENS, 0, (), (), ())
 
     # Beside each word: the tokens before it in the vocabulary's order, and its own.
@@ -224,15 +234,22 @@ def fit(df: DataFrame, text: str = "text") -> Model | None:
         part, keys, n = _merged(table, 1)
         n = n.reshape(-1)
         _save(folder, f"pairs-{part}", keys)
-        _save(folder, f"pair-counts-{part}", np.minimum(n, 2**32 - 1).astype(np.uint32))
+        _save(folder, f"pair-counts-{part}", n.astype(_count_kind(n.max(initial=0))))
         left, right = _sides(keys)
-        kinds = np.stack([n == 1, n == 2, n > 2, np.zeros(len(n), bool)], 1).astype(np.int64)
-        ends = np.tile(np.array([0, 0, 0, 1]), (len(n), 1))
-        number, values = _summed(np.concatenate([left, right]), np.concatenate([kinds, ends]))
-        sent = _parts(np.searchsorted(model.offsets, number, "right") - 1, number.astype(np.uint64), values)
+
+        def sent(number: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+            return _parts(np.searchsorted(model.offsets, number, "right") - 1, number.astype(np.uint64), values)
+
+        starts = np.flatnonzero(np.append(True, left[1:] != left[:-1])) if len(left) else np.empty(0, np.int64)
+        begun = np.zeros((len(starts), 4), np.int64)
+        for k, kind in enumerate((n == 1, n == 2, n > 2)) if len(left) else ():
+            begun[:, k] = np.add.reduceat(kind, starts, dtype=np.int64)
+        batches = [sent(left[starts], begun)]
+        number, times = np.unique(right, return_counts=True)
+        ended = np.zeros((len(number), 4), np.int64)
+        ended[:, 3] = times
         tally = np.array([[(n == k).sum() for k in (1, 2, 3, 4)] + [len(n)]])
-        own = _parts(np.array([-1]), np.array([part], np.uint64), tally)
-        return pa.Table.from_batches([sent, own])
+        return pa.Table.from_batches([*batches, sent(number, ended), _parts(np.array([-1]), np.array([part], np.uint64), tally)])
 
     sides = stored(_counted(texts, count_pairs).groupBy("part").applyInArrow(save_pairs, PARTS), "ngram-sides")
     tallies = np.array([np.frombuffer(r.counts, np.int64) for r in sides.where("part < 0").collect()])
@@ -284,8 +301,9 @@ def _log_chances(hashes: np.ndarray, counts: np.ndarray, voc: Vocabulary) -> tup
         stored_keys = voc.file("pairs", k, np.uint64)
         if len(stored_keys):
             wanted = own[cuts[k] : cuts[k + 1]]
+            wide = os.path.getsize(f"{model.folder}/pair-counts-{k}") > 4 * len(stored_keys)
             at = np.minimum(np.searchsorted(stored_keys, wanted), len(stored_keys) - 1)
-            met[learned[cuts[k] : cuts[k + 1]]] = np.where(stored_keys[at] == wanted, voc.file("pair-counts", k, np.uint32)[at], 0)
+            met[learned[cuts[k] : cuts[k + 1]]] = np.where(stored_keys[at] == wanted, voc.file("pair-counts", k, np.uint64 if wide else np.uint32)[at], 0)
     less = np.array([0.0, *model.pair_discounts])
     direct, kept = np.zeros(len(distinct)), np.ones(len(distinct))
     direct[usable] = (met - less[np.minimum(met, 3)]) / context
@@ -302,7 +320,7 @@ def score_texts(df: DataFrame, model: Model | None, text: str = "text") -> DataF
     """
     added = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
     df = with_package(df).drop(*(added.keys() - {text}))
-    source = df.withColumn("scored_text", F.coalesce(F.col(text).cast("string"), F.lit("")))
+    source = df.select("*", F.coalesce(F.col(text).cast("string"), F.lit("")).alias("scored_text"))
     schema = df.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
