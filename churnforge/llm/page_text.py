@@ -167,7 +167,7 @@ def extract_text(df: DataFrame, page: str = "html", url: str = "url") -> DataFra
     df = with_package(df).drop("main_text")
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url).cast("string"), r"^[a-zA-Z][\w+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1)), F.lit(""))
     whole = F.coalesce(F.col(page).cast("string"), F.lit(""))
-    source = df.select("*", host.alias("page_host"), F.xxhash64(host, whole).alias("page_key"), whole.alias("page_source"))
+    key = F.xxhash64(host, whole)
 
     def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each block, and one without a block for the page itself."""
@@ -176,13 +176,17 @@ def extract_text(df: DataFrame, page: str = "html", url: str = "url") -> DataFra
             columns = zip(*found) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64()))], names=["page_host", "page_key", "body", "subtree"])
 
-    found = source.select("page_host", "page_key", "page_source").mapInArrow(list_blocks, "page_host string, page_key long, body long, subtree long")
+    found = df.select(host.alias("page_host"), key.alias("page_key"), whole.alias("page")).mapInArrow(list_blocks, "page_host string, page_key long, body long, subtree long")
     found = stored(found.distinct(), "subtrees")
     counts = found.select("page_host", "subtree", "body").distinct().groupBy("page_host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
     hosts = counts.where("subtree is null").select("page_host", F.col("pages").alias("all_pages"))
     common = counts.where("subtree is not null").join(hosts, "page_host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")).select("page_host", "subtree")
     template = found.join(common, ["page_host", "subtree"], "left_semi").groupBy("page_key").agg(F.collect_set("subtree").alias("page_template"))
-    source = source.join(template, "page_key", "left").select(*(F.col(f"`{c}`") for c in df.columns), "page_source", "page_template")
+    # Once the templates are stored, their size is known: if they are small, no page is shuffled, else each once.
+    template = stored(template, "templates")
+    source = df.select(F.struct("*").alias("row"), key.alias("page_key")).join(template, "page_key", "left")
+    own = [F.col("row")[c].alias(c) for c in df.columns]
+    source = source.select(*own, F.coalesce(F.col("row")[page].cast("string"), F.lit("")).alias("page"), "page_template")
     schema = df.withColumn("main_text", F.lit("")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
