@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.llm.expressions import free_name
 from churnforge.llm.storage import with_package
 
 #: Splits a text into the pieces that are merged on their own.
@@ -131,7 +132,7 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", pattern: st
     added |= {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
     df = with_package(df).drop(*({"token_ids", *added} - {text}))
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    source = df.withColumn("token_text", F.coalesce(F.col(text).cast("string"), F.lit("")))
+    source = df.withColumn(free_name(df, "token_text"), F.coalesce(F.col(text).cast("string"), F.lit("")))
     schema = df.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.llm.expressions import free_name
 from churnforge.llm.storage import stored, with_package
 from churnforge.llm.word_arrays import text_slices, words
 
@@ -97,7 +98,7 @@ def with_domains(df: DataFrame, domains: Domains, text: str = "text") -> DataFra
     """Add mix_tokens (words of the whole text; none for null) and mix_domains (a chance for each domain)."""
     df = with_package(df).drop("mix_tokens", "mix_domains")
     shared = df.sparkSession.sparkContext.broadcast(domains)
-    source = df.select("*", F.coalesce(F.col(text).cast("string"), F.lit("")).alias("mix_text"))
+    source = df.select("*", F.coalesce(F.col(text).cast("string"), F.lit("")).alias(free_name(df, "mix_text")))
     schema = df.select("*", F.lit(0).cast("long").alias("mix_tokens"), F.array(F.lit(0.0)).alias("mix_domains")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.llm.expressions import free_name
 from churnforge.llm.storage import mounted_folder, stored, with_package
 from churnforge.llm.word_arrays import words
 
@@ -320,7 +321,7 @@ def score_texts(df: DataFrame, model: Model | None, text: str = "text") -> DataF
     """
     added = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
     df = with_package(df).drop(*(added.keys() - {text}))
-    source = df.select("*", F.coalesce(F.col(text).cast("string"), F.lit("")).alias("scored_text"))
+    source = df.select("*", F.coalesce(F.col(text).cast("string"), F.lit("")).alias(free_name(df, "scored_text")))
     schema = df.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

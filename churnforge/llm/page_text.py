@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.llm.expressions import free_name
 from churnforge.llm.storage import stored, with_package
 
 #: A block on so many different pages of a host, and on this share of them, is part of its template.
@@ -186,7 +187,7 @@ def extract_text(df: DataFrame, page: str = "html", url: str = "url") -> DataFra
     template = stored(template, "templates")
     source = df.select(F.struct("*").alias("row"), key.alias("page_key")).join(template, "page_key", "left")
     own = [F.col("row")[c].alias(c) for c in df.columns]
-    source = source.select(*own, F.coalesce(F.col("row")[page].cast("string"), F.lit("")).alias("page"), "page_template")
+    source = source.select(*own, F.coalesce(F.col("row")[page].cast("string"), F.lit("")).alias(free_name(df, "page")), F.col("page_template").alias(free_name(df, "page_template")))
     schema = df.withColumn("main_text", F.lit("")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

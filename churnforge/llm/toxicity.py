@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnforge.llm.expressions import free_name
 from churnforge.llm.storage import with_package
 from churnforge.llm.word_arrays import constants, mixed
 
@@ -162,7 +163,7 @@ def score_toxicity(df: DataFrame, model: Model, text: str = "text") -> DataFrame
     name is replaced; all others stay. The model, of fixed size, is broadcast."""
     df = with_package(df).drop("toxicity")
     shared = df.sparkSession.sparkContext.broadcast(model)
-    source = df.withColumn("scored_text", F.coalesce(F.col(text).cast("string"), F.lit("")))
+    source = df.withColumn(free_name(df, "scored_text"), F.coalesce(F.col(text).cast("string"), F.lit("")))
     schema = df.withColumn("toxicity", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
