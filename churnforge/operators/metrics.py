@@ -26,13 +26,13 @@ SCORE_KEY = ["run_id", "split", "row_key"]
 
 
 def scored(df: DataFrame) -> DataFrame:
-    """Repeated rows once, rows without a score left out.
+    """Repeated rows once, rows with a null or NaN score left out.
 
     Deduplicating on the key instead of every column is equivalent because
     rows equal on the key are copies, and it lets the scan read only the
     columns a report uses.
     """
-    return df.dropDuplicates(SCORE_KEY).where(F.col("score").isNotNull())
+    return df.dropDuplicates(SCORE_KEY).where(F.col("score").isNotNull() & ~F.isnan("score"))
 
 
 def confusion_counts(positive: Column, label: Column | str = "label") -> list[Column]:

@@ -229,9 +229,9 @@ def oof_scores(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("row_id", "fold", F.col("label").cast("long").alias("label"), "score")
 
 
-def top_importances(importances, names: list[str], k: int) -> list[tuple[int, str, float]]:
-    """Top k (rank, name, importance) by importance, ties to the smaller name, zeros never kept."""
-    items = [(names[i], float(v)) for i, v in enumerate(importances) if float(v) > 0]
+def top_importances(importances, names: list[str], k: int, zeros: bool = False) -> list[tuple[int, str, float]]:
+    """Top k (rank, name, importance) by importance, ties to the smaller name; columns of no importance only if asked for."""
+    items = [(names[i], float(v)) for i, v in enumerate(importances) if zeros or float(v) > 0]
     items.sort(key=lambda t: (-t[1], t[0]))
     return [(r + 1, n, v) for r, (n, v) in enumerate(items[:k])]
 

@@ -9,7 +9,7 @@ from churnforge.operators.extra_trees import fit_extra_trees
 from churnforge.operators.logistic import fit_logistic
 from churnforge.operators.metrics import ranking_metrics
 from churnforge.operators.neural import MLPSpec, score_by_fold, train_many
-from churnforge.plans.model_reports import _vectorised, tree_estimator
+from churnforge.plans.model_reports import _vectorised, top_importances, tree_estimator
 
 
 def _planted(spark, n=1500, d=4, seed=3, parts=4):
@@ -132,3 +132,9 @@ def test_network_does_not_depend_on_partitions(spark):
         fits = [train_many(df.repartition(n), 4, runs, max_epochs=20, fit_rows=limit) for n in (1, 3, 8)]
         for other in fits[1:]:
             assert all(np.array_equal(a.theta, b.theta) for a, b in zip(fits[0], other))
+
+
+def test_importances_rank_unused_columns_last_where_they_count():
+    rated, names = [0.0, 0.3, 0.0, 0.7], ["d", "c", "b", "a"]
+    assert [n for _, n, _ in top_importances(rated, names, 3)] == ["a", "c"]
+    assert [n for _, n, _ in top_importances(rated, names, 3, zeros=True)] == ["a", "c", "b"]

@@ -101,3 +101,9 @@ def test_approximations_within_bounds(spark, sf01):
 
 def test_psi_non_negative(spark, sf01):
     assert all(r.psi >= 0 for r in S.score_drift_psi(spark, sf01).collect())
+
+
+def test_rows_without_a_usable_score_are_left_out(spark):
+    rows = [(1, "test", i, score) for i, score in enumerate([0.5, None, float("nan"), 0.5])] + [(1, "test", 0, 0.5)]
+    found = M.scored(spark.createDataFrame(rows, "run_id long, split string, row_key long, score double"))
+    assert sorted(r.row_key for r in found.collect()) == [0, 3]
