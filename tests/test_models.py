@@ -9,7 +9,8 @@ from churnforge.operators.extra_trees import fit_extra_trees
 from churnforge.operators.logistic import fit_logistic
 from churnforge.operators.metrics import ranking_metrics
 from churnforge.operators.neural import MLPSpec, score_by_fold, train_many
-from churnforge.plans.model_reports import _vectorised, top_importances, tree_estimator
+from churnforge.plans import model_reports
+from churnforge.plans.model_reports import _vectorised, rfe_path, top_importances, tree_estimator
 
 
 def _planted(spark, n=1500, d=4, seed=3, parts=4):
@@ -56,6 +57,18 @@ def test_logistic_column_subset(spark):
     assert np.allclose(model.coef, ref[:-1], rtol=1e-6)
 
 
+def test_elimination_equals_refits_from_scratch_in_few_passes(spark, monkeypatch):
+    df, x, y = _planted(spark, d=7)
+    fits = []
+    fit = model_reports.fit_blocks
+    monkeypatch.setattr(model_reports, "fit_blocks", lambda *args, **options: fits.append(fit(*args, **options)) or fits[-1])
+    keep = list(range(7))
+    while len(keep) > 2:
+        keep.pop(int(np.argmin(np.abs(_newton_single_machine(x[:, keep], y, 1.0)[:-1]))))
+    assert rfe_path(df.persist(), [f"c{i}" for i in range(7)], 2) == keep
+    assert len(fits) == 5 and all(model.iterations <= 2 for model in fits[1:])
+
+
 def test_cross_validation_scores_each_row_once(spark):
     df, _, _ = _planted(spark)
     df = df.persist()
