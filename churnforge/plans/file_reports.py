@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.functions.columns import DATA_COLS
@@ -33,6 +33,8 @@ def sweep_file_export(spark: SparkSession, folder: str, out: str | None = None)
 
 # ---------------------------------------------------------------- incremental merge
 
+#: Most rows, or so, that one task of a merge groups.
+GROUP_ROWS = 500_000
 MERGE_STATS = ["first_extract_id", "last_extract_id", "first_received_at", "last_received_at", "n_copies"]
 
 
@@ -47,6 +49,15 @@ def _batches(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(*folders) if folders else None
 
 
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups dealt out before they are summed up, at most about GROUP_ROWS rows to a task.
+
+    Hardly any rows of one input file belong together, so summing up each file first would hold nearly all of it in memory.
+    """
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + rows.count() // GROUP_ROWS)
+    return rows.repartition(parts, *keys).groupBy(*keys)
+
+
 def merge_batches(spark: SparkSession, target: str, rows: DataFrame) -> None:
     """Add snapshot rows to the target table, each extract_id as a batch of its own.
 
@@ -59,7 +70,7 @@ def merge_batches(spark: SparkSession, target: str, rows: DataFrame) -> None:
     if done is not None:
         ids = done.select(F.col("extract_id").alias("merged_id")).distinct()
         rows = rows.join(ids, F.col("extract_id").eqNullSafe(F.col("merged_id")), "left_anti")
-    rows.withColumn("row_id", row_id_column()).groupBy("extract_id", "row_id").agg(
+    _grouped(rows.withColumn("row_id", row_id_column()), "extract_id", "row_id").agg(
         *[F.any_value(c).alias(c) for c in DATA_COLS],
         F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("n_copies")).write.parquet(f"{target}/batch={uuid.uuid4().hex}")
@@ -67,7 +78,7 @@ def merge_batches(spark: SparkSession, target: str, rows: DataFrame) -> None:
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
     """One row for each distinct record of all merged batches, with its first and last sighting."""
-    return _batches(spark, target).groupBy("row_id").agg(
+    return _grouped(_batches(spark, target), "row_id").agg(
         *[F.any_value(c).alias(c) for c in DATA_COLS],
         F.min("extract_id").alias("first_extract_id"), F.max("extract_id").alias("last_extract_id"),
         F.min("first_received_at").alias("first_received_at"), F.max("last_received_at").alias("last_received_at"),

@@ -35,3 +35,10 @@ def test_merge_survives_stops_and_reruns(spark, sf01):
     before = FR.current_table(spark, target)
     FR.merge_batches(spark, target, early)
     assert differences(before, FR.current_table(spark, target)) == 0
+
+
+def test_merge_deals_rows_out_before_it_groups_them(spark, monkeypatch):
+    monkeypatch.setattr(FR, "GROUP_ROWS", 100)
+    counted = FR._grouped(spark.range(3000).select((F.col("id") % 1500).alias("k")), "k").count()
+    assert counted.rdd.getNumPartitions() == 31
+    assert counted.where("count = 2").count() == 1500
