@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from churnforge.operators.ranking import with_least_hashes
 from churnforge.operators.split import class_quotas, stratified_kfold, stratified_split
 from churnforge.plans import split_reports as S
 from oracle import assert_same
@@ -80,3 +81,11 @@ def test_model_base_write_round_trip(spark, sf01):
     df = S.model_base_write(spark, sf01)
     assert df.select("row_id").distinct().count() == df.count()
     assert "V4" not in df.columns and "V10" not in df.columns
+
+
+def test_few_rows_are_left_to_sort_for_the_least_hashes(spark):
+    df = spark.range(0, 40_000, 1, 8).withColumn("h", F.xxhash64("id")).persist()
+    left = with_least_hashes(df, F.col("h"), 500)
+    assert 500 <= left.count() < 600
+    assert left.orderBy("h").limit(500).collect() == df.orderBy("h").limit(500).collect()
+    assert with_least_hashes(df, F.col("h"), 50_000).count() == 40_000
