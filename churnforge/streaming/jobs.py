@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from churnforge.functions.columns import DATA_COLS, DOUBLE_COLS, with_nan_as_null
 from churnforge.operators.clean import row_id_column
 from churnforge.sources.exports import parse_lines
-from churnforge.streaming.epochs import read_epochs, run_available, write_epoch
+from churnforge.streaming.epochs import read_epochs, run_available, state_on_disk, write_epoch
 
 
 def _source(spark: SparkSession, landing: str, files_per_trigger: int) -> DataFrame:
@@ -34,7 +34,8 @@ def snapshot_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
     Files arrive in received_at order. Within a micro-batch the earliest
     received_at (smallest extract_id on ties) wins; a record seen in an
     earlier micro-batch is never emitted again, so late copies are neither
-    dropped nor repeated.
+    dropped nor repeated. The records seen so far are the stream's state: a
+    micro-batch moves and looks up its own records only, however many came before.
     """
     records = f"{out}/records"
     types = {f.name: f.dataType for f in spark.read.parquet(landing).schema.fields}
@@ -42,19 +43,18 @@ def snapshot_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           + [T.StructField(c, types[c]) for c in DATA_COLS]
                           + [T.StructField("first_received_at", T.TimestampType()),
                              T.StructField("first_extract_id", T.LongType())])
+    # The current time is the same for a whole micro-batch, also when it is replayed.
+    rows = with_nan_as_null(_source(spark, landing, files_per_trigger)).withColumn("_batch", F.current_timestamp())
+    seen = rows.groupBy(*DATA_COLS).agg(F.min(F.struct("received_at", "extract_id")).alias("_first"),
+                                        F.min("_batch").alias("_since"), F.max("_batch").alias("_batch"))
 
     def batch(df: DataFrame, epoch: int) -> None:
-        rows = with_nan_as_null(df).withColumn("row_id", row_id_column())
-        first = rows.groupBy("row_id").agg(
-            *[F.any_value(c).alias(c) for c in DATA_COLS],
-            F.min(F.struct("received_at", "extract_id")).alias("_first"))
-        first = first.select("row_id", *DATA_COLS, F.col("_first.received_at").alias("first_received_at"),
-                             F.col("_first.extract_id").alias("first_extract_id"))
-        seen = read_epochs(df.sparkSession, records, schema, before=epoch).select("row_id")
-        write_epoch(first.join(seen, "row_id", "left_anti"), records, epoch)
+        new = df.where(F.col("_since") == F.col("_batch"))
+        write_epoch(new.select(row_id_column().alias("row_id"), *DATA_COLS, F.col("_first.received_at").alias("first_received_at"),
+                               F.col("_first.extract_id").alias("first_extract_id")), records, epoch)
 
-    run_available(_source(spark, landing, files_per_trigger).writeStream.foreachBatch(batch)
-                  .option("checkpointLocation", checkpoint))
+    with state_on_disk(spark):
+        run_available(seen.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint))
     return read_epochs(spark, records, schema).select(*DATA_COLS, "first_received_at", "first_extract_id")
 
 

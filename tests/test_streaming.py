@@ -68,3 +68,16 @@ def test_export_ingest_skips_files_already_ingested(spark):
                           schema).coalesce(1).write.parquet(f"{base}/landing/part=1")
     out = jobs.export_ingest(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt")
     assert sorted((r.file_name, r.line_no) for r in out.collect()) == [("a.csv", 2), ("b.csv", 2)]
+
+
+def test_dedup_does_not_read_earlier_records_again(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    for i, rows in enumerate([[_row(1, 0, 10, 1, 1), _row(1, 0, 9, 1, 1)], [_row(1, 0, 11, 2, 3), _row(2, 1, 11, 2, 4)]]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{base}/landing/part={i}")
+    read, limits = jobs.read_epochs, []
+    monkeypatch.setattr(jobs, "read_epochs", lambda *args, before=None: limits.append(before) or read(*args, before=before))
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    out = jobs.snapshot_dedup(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt")
+    assert {r.V1: r.first_extract_id for r in out.collect()} == {1: 9, 2: 11}
+    assert limits == [None]  # the result only
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
