@@ -63,12 +63,18 @@ def snapshot_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
 GAP_COLS = ["V3", "V10", "V14", "V15", "V19"]
 
 
+def of_same_extracts(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs whose export batch occurs in rows."""
+    return pairs.join(F.broadcast(rows.select("extract_id").distinct()), "extract_id", "left_semi")
+
+
 def extract_profile(spark: SparkSession, landing: str, out: str, checkpoint: str,
                     files_per_trigger: int = 4) -> DataFrame:
     """Per export batch: rows, distinct records, churn share and nulls in the gap columns.
 
     Late rows update their own batch: partial counts are added per epoch and
-    distinct (batch, record) pairs are kept once across epochs.
+    distinct (batch, record) pairs are kept once across epochs. Only earlier pairs
+    of the batches that a micro-batch has rows of are compared with it.
     """
     partial_schema = T.StructType(
         [T.StructField("extract_id", T.LongType()), T.StructField("extract_date", T.DateType()),
@@ -83,7 +89,7 @@ def extract_profile(spark: SparkSession, landing: str, out: str, checkpoint: str
             *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in GAP_COLS])
         write_epoch(partial, f"{out}/partials", epoch)
         pairs = rows.select("extract_id", row_id_column().alias("row_id")).distinct()
-        seen = read_epochs(df.sparkSession, f"{out}/pairs", pair_schema, before=epoch)
+        seen = of_same_extracts(read_epochs(df.sparkSession, f"{out}/pairs", pair_schema, before=epoch), rows)
         write_epoch(pairs.join(seen, ["extract_id", "row_id"], "left_anti"), f"{out}/pairs", epoch)
 
     run_available(_source(spark, landing, files_per_trigger).writeStream.foreachBatch(batch)

@@ -81,3 +81,16 @@ def test_dedup_does_not_read_earlier_records_again(spark, monkeypatch):
     assert {r.V1: r.first_extract_id for r in out.collect()} == {1: 9, 2: 11}
     assert limits == [None]  # the result only
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
+def test_profile_compares_late_rows_with_their_own_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    first = [_row(1, 0, 10, 1, 1), _row(2, 1, 10, 1, 2), _row(5, 1, 9, 1, 2)]
+    later = [_row(1, 0, 11, 2, 3), _row(3, 0, 11, 2, 4), _row(1, 0, 10, 1, 1), _row(4, 0, 10, 1, 1)]
+    for i, rows in enumerate([first, later]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{base}/landing/part={i}")
+    out = jobs.extract_profile(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt", files_per_trigger=1)
+    assert {r.extract_id: (r.n_rows, r.n_records) for r in out.collect()} == {9: (1, 1), 10: (4, 3), 11: (2, 2)}
+    pairs = spark.createDataFrame([(9, "a"), (10, "a"), (10, "b"), (12, "a")], "extract_id long, row_id string")
+    compared = jobs.of_same_extracts(pairs, spark.createDataFrame(later, SCHEMA))
+    assert sorted(map(tuple, compared.collect())) == [(10, "a"), (10, "b")]
