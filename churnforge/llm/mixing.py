@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,10 +83,11 @@ def learn_domains(df: DataFrame, keys: DataFrame, names: tuple[str, ...], key: s
             for first, x in features(batch.column(1)):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(x)), pa.array(list(x))], names=["domain", "x"])
 
-    found = texts.select("domain", "text").mapInArrow(run, "domain string, x array<double>").toPandas()
-    x = np.stack(found.x) if len(found) else np.zeros((0, FEATURES))
-    order = np.lexsort([*x.T[:8], found.domain])  # rounding must not depend on the order of rows
-    x, y = x[order], found.domain.to_numpy()[order, None] == np.array(names, object)
+    found = texts.select("domain", "text").mapInArrow(run, "domain string, x array<double>").toArrow()
+    x, drawn_from = pc.list_flatten(found["x"]).to_numpy().reshape(-1, FEATURES), found["domain"].to_numpy()
+    del found  # the driver holds the features no more often than it must
+    order = np.lexsort([*x.T[:8], drawn_from])  # rounding must not depend on the order of rows
+    x, y = x[order], drawn_from[order, None] == np.array(names, object)
     weights, offsets = np.zeros((FEATURES, len(names))), np.where(y.any(0), 0.0, -30.0) if len(y) else np.full(len(names), -30.0)
     for _ in range(300 if len(x) else 0):
         miss = (_chances(x, weights, offsets) - y) / len(x)
