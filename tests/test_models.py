@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnforge.operators import logistic
 from churnforge.operators.crossval import fold_metrics, out_of_fold
 from churnforge.operators.extra_trees import fit_extra_trees
 from churnforge.operators.logistic import fit_logistic
 from churnforge.operators.metrics import ranking_metrics
 from churnforge.operators.neural import MLPSpec, score_by_fold, train_many
+from churnforge.operators.preprocess import fit_encoding, fit_fold_encodings
 from churnforge.plans import model_reports
 from churnforge.plans.model_reports import _vectorised, rfe_path, top_importances, tree_estimator
 
@@ -151,3 +153,34 @@ def test_importances_rank_unused_columns_last_where_they_count():
     rated, names = [0.0, 0.3, 0.0, 0.7], ["d", "c", "b", "a"]
     assert [n for _, n, _ in top_importances(rated, names, 3)] == ["a", "c"]
     assert [n for _, n, _ in top_importances(rated, names, 3, zeros=True)] == ["a", "c", "b"]
+
+
+def test_models_of_all_folds_share_passes_and_agree_with_single_fits(spark, monkeypatch):
+    """Encodings and fits of all folds at once equal those made fold by fold, with a column that one fold alone has."""
+    pick = np.random.default_rng(5)
+    data = []
+    for i in range(1500):
+        fold, level, x = i % 3, int(pick.integers(0, 6)), float(pick.normal(3, 2))
+        y = float(x + (level == 2) * 3 + pick.normal() > 4)
+        data.append((fold, y, None if i % 11 == 0 else level, int(pick.integers(0, 3)), None if i % 7 == 0 else x, y * 2 + float(pick.normal()), 1.0 if fold == 1 else None))
+    rows = spark.createDataFrame(data, "fold long, label double, a long, b long, x double, z double, only double").persist()
+    numeric = ["x", "z", "only"]
+    encodings = fit_fold_encodings(rows, ["a", "b"], numeric, 3)
+    sizes = []
+    dealt = logistic._many_fn
+    monkeypatch.setattr(logistic, "_many_fn", lambda matrix, weights, held, shares, *rest: sizes.append(shares.shape) or dealt(matrix, weights, held, shares, *rest))
+    models = [(f, [i for i, name in enumerate(encodings[f].feature_names()) if name != left_out], f) for f in range(3) for left_out in (None, "numeric__z")]
+    fitted = logistic.fit_logistic_many(rows, encodings, models)
+    assert sizes[0] == (6, 3)
+    scored = logistic.score_held_out(rows, encodings, models, fitted, ["all", "less"] * 3, ["label"]).collect()
+    assert len(scored) == 2 * len(data)
+    for (f, keep, _), model, tag in zip(models, fitted, ["all", "less"] * 3):
+        train, held = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
+        alone = fit_encoding(train, ["a", "b"], numeric)
+        ours = encodings[f]
+        assert (ours.modes, ours.levels, ours.medians) == (alone.modes, alone.levels, alone.medians)
+        assert ours.means == pytest.approx(alone.means) and ours.stds == pytest.approx(alone.stds)
+        single = logistic.fit_logistic(alone.transform(train).persist(), len(keep), keep=keep)
+        assert np.append(model.coef, model.intercept) == pytest.approx(np.append(single.coef, single.intercept), abs=1e-7)
+        expected = sorted(r.s for r in alone.transform(held).select(single.score(positions=keep).alias("s")).collect())
+        assert sorted(r.score for r in scored if r.fold == f and r.tag == tag) == pytest.approx(expected, abs=1e-7)
