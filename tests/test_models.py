@@ -184,3 +184,20 @@ def test_models_of_all_folds_share_passes_and_agree_with_single_fits(spark, monk
         assert np.append(model.coef, model.intercept) == pytest.approx(np.append(single.coef, single.intercept), abs=1e-7)
         expected = sorted(r.s for r in alone.transform(held).select(single.score(positions=keep).alias("s")).collect())
         assert sorted(r.score for r in scored if r.fold == f and r.tag == tag) == pytest.approx(expected, abs=1e-7)
+
+
+def test_a_filled_value_scores_exactly_as_the_same_value_present(spark):
+    """Average precision counts equal scores as ties, so a missing value must not differ from the median by rounding."""
+    pick = np.random.default_rng(9)
+    data = [(i % 3, float(pick.integers(0, 2)), float(pick.integers(0, 5)), None if i % 3 and i % 4 == 0 else 0.1 * int(pick.integers(1, 8)), 0.3 * int(pick.integers(0, 3))) for i in range(900)]
+    data += [(0, 0.0, 1.0, x, 0.6) for x in [None] * 50]
+    rows = spark.createDataFrame(data, "fold long, label double, a double, x double, z double").persist()
+    encodings = fit_fold_encodings(rows, ["a"], ["x", "z"], 3)
+    models = [(f, list(range(len(encodings[f].feature_names()))), f) for f in range(3)]
+    fitted = logistic.fit_logistic_many(rows, encodings, models)
+    median = encodings[0].medians["x"]
+    same = rows.where("fold = 0 and a = 1").where(F.col("z") == 0.6).where(F.col("x").isNull() | (F.col("x") == median)).fillna(-1.0, ["label"])
+    both = same.unionByName(same.limit(1).withColumn("x", F.lit(median)))
+    assert both.where("x is null").count() and both.where("x is not null").count()
+    scores = logistic.score_held_out(both, encodings, models, fitted, ["all"] * 3, ["label"])
+    assert scores.select("score").distinct().count() == 1
